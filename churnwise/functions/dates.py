@@ -24,7 +24,8 @@ def as_timestamp(value) -> Column:
         value = dt.datetime.fromisoformat(value)
     elif isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         value = dt.datetime.combine(value, dt.time())
-    return F.lit(value.replace(tzinfo=None)).cast("timestamp_ntz")
+    # Built from text so that neither the session nor the Python time zone shifts it.
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def to_date_value(value) -> dt.date:
