@@ -55,7 +55,7 @@ class ForestSettings:
     max_bins: int = 256
     seed: int = 42
     features_per_split: int | None = None  # floor(sqrt(#features)) when None
-    max_memory_mb: int = 512
+    max_memory_mb: int = 1024
 
     def subset_for(self, n_features: int) -> str:
         k = self.features_per_split or max(1, math.isqrt(n_features))

@@ -61,7 +61,9 @@ def merge_weekly_load(spark: SparkSession, load: DataFrame, table_path: str, rej
     if skip_committed and load_id in committed_loads(spark, table_path):
         return False
     checkpoint_root(spark)
-    load = load.select(*val.WEEKLY_COLUMNS).checkpoint()
+    # A load is read several times below; it must be a deterministic source
+    # (files, or a streaming micro-batch, which Spark can re-read exactly).
+    load = load.select(*val.WEEKLY_COLUMNS)
     (val.weekly_rejects(load).withColumn("load_id", F.lit(load_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_id").parquet(rejects_path))
@@ -71,13 +73,15 @@ def merge_weekly_load(spark: SparkSession, load: DataFrame, table_path: str, rej
         raise ValueError("a weekly load touches too many week-end dates")
     if weeks:
         rows = valid
-        if table_exists(spark, table_path):
+        reads_table = table_exists(spark, table_path)
+        if reads_table:
             current = (spark.read.schema(_stored_schema()).parquet(table_path)
                        .where(F.col("week_end_date").isin(weeks)).select(*val.WEEKLY_COLUMNS))
             rows = rows.unionByName(current)
         merged = val.latest_versions(rows)
-        # Materialise before overwriting the partitions the merge read from.
-        merged = merged.checkpoint()
+        if reads_table:
+            # Materialise before overwriting the partitions the merge read from.
+            merged = merged.checkpoint()
         (merged.repartitionByRange("week_end_date", "company_id", "customer_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("week_end_date").parquet(table_path))
