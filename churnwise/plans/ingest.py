@@ -36,11 +36,12 @@ def ingest_summary(spark: SparkSession, summary: DataFrame, clean_path: str, rej
     overwrite_table(val.summary_rejects(checked), rejects_path)
 
 
-def committed_loads(spark: SparkSession, table_path: str) -> set:
+def is_committed(spark: SparkSession, table_path: str, load_id: str) -> bool:
+    """True when the commit log next to the table records `load_id`."""
     log = table_path.rstrip("/") + "/_loads"
     if not table_exists(spark, log):
-        return set()
-    return {r[0] for r in spark.read.parquet(log).select("load_id").distinct().collect()}
+        return False
+    return not spark.read.parquet(log).where(F.col("load_id") == load_id).isEmpty()
 
 
 def _record_load(spark: SparkSession, table_path: str, load_id: str) -> None:
@@ -58,7 +59,7 @@ def merge_weekly_load(spark: SparkSession, load: DataFrame, table_path: str, rej
     any earlier attempt of the same load, so a retried load never duplicates
     them.
     """
-    if skip_committed and load_id in committed_loads(spark, table_path):
+    if skip_committed and is_committed(spark, table_path, load_id):
         return False
     checkpoint_root(spark)
     # A load is read several times below; it must be a deterministic source

@@ -178,3 +178,33 @@ FROM d JOIN customer_tx_weekly w
   ON w.week_end_date <= d.report_date AND w.week_end_date >= d.report_date - INTERVAL 84 DAY
 GROUP BY d.report_date, w.company_id, w.customer_id
 """
+
+
+def weekly_churn_trend(spark: SparkSession, data_dir: str, rule=None) -> DataFrame:
+    """Weekly-rule churn share among active customers as of every week end.
+
+    For each week end D in the history, customers with a weekly row from
+    D - 84 days to D are labelled by the weekly rule (fewer than 2 orders or
+    under 50 spent in those 12 weeks); the result counts them per date. It
+    shows how the at-risk share moves over time, which a single report date
+    cannot.
+    """
+    from churnwise.operators import labels as lab
+    from churnwise.profiles import WeeklyRule
+    weekly = tables.weekly(spark, data_dir)
+    totals = feat.windowed_totals(weekly, feat.distinct_week_ends(weekly))
+    labelled = lab.with_weekly_label(totals, rule or WeeklyRule())
+    return (labelled.groupBy("report_date").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("churned").cast("bigint").alias("churned"))
+        .withColumn("churn_rate", F.col("churned") / F.col("customers")))
+
+
+WEEKLY_CHURN_TREND_SQL = "WITH r AS (" + ROLLING_TRAILING_TOTALS_SQL + """)
+SELECT report_date, CAST(count(*) AS BIGINT) AS customers,
+       CAST(sum(CAST(coalesce(last12weeks_order_count < 2, false) OR coalesce(last12weeks_order_total < 50, false)
+                     AS INTEGER)) AS BIGINT) AS churned,
+       sum(CAST(coalesce(last12weeks_order_count < 2, false) OR coalesce(last12weeks_order_total < 50, false)
+                AS INTEGER)) / count(*) AS churn_rate
+FROM r GROUP BY report_date
+"""

@@ -179,3 +179,23 @@ def test_report_summary_statuses(spark):
         raise ValueError("no")
     s = report_jobs.report_summary_frame(spark, 3, ORDER_COUNT_RULE, fail).first()
     assert s.advice_status == "error" and "no" in s.recommendations
+
+
+def test_upload_csv_read_back_is_exact(spark, tmp_path):
+    rows = [("up/a", 2, "007", " 1 ", "1", "1", "1", "1", "", 'quote "q", comma\nline'),
+            ("up/a", 3, None, "NA", "1", "1", "1", "1", None, "Привет"),
+            ("up/b", 2, "x", "1", "1", "1", "1", "1", "  gold", None)]
+    df = spark.createDataFrame(rows, UPLOAD_SCHEMA)
+    out = str(tmp_path / "csv")
+    up.write_per_upload_csv(df, out)
+    back = up.read_upload_csv(spark, out).select(*[c for c in df.columns])
+    got = sorted(tuple(r) for r in back.collect())
+    want = sorted(tuple(str(v) if isinstance(v, int) else v for v in r) for r in rows)
+    assert got == want
+
+
+def test_report_history_jobs_agree(spark, sf_small):
+    trend = {r.report_date: r for r in report_jobs.weekly_churn_trend(spark, sf_small).collect()}
+    rolling = report_jobs.rolling_trailing_totals(spark, sf_small)
+    per_date = {r.report_date: r["count"] for r in rolling.groupBy("report_date").count().collect()}
+    assert per_date == {d: r.customers for d, r in trend.items()}
