@@ -16,6 +16,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnwise.functions.dates import TRAILING_WEEKS, as_timestamp, day_diff, to_date_value, window_start
 from churnwise.profiles import DEFAULT_AS_OF
@@ -103,12 +104,38 @@ def trailing_window_filter(weekly: DataFrame, as_of=DEFAULT_AS_OF,
     return weekly.where(F.col("week_end_date") >= F.lit(window_start(as_of, weeks)))
 
 
-def sum_weekly_columns() -> list:
-    """The four trailing sums. Money is summed exactly as decimal, then made double."""
+def money_sum(df: DataFrame, column: str) -> Column:
+    """Exact sum of a money column, returned as double.
+
+    A decimal(p, s) sum widens beyond 18 digits, which Spark aggregates with
+    one arbitrary-precision object per update. Instead each value is counted
+    in its smallest unit (value x 10^s, an exact 64-bit integer), the units
+    are summed as bigint, and the total is divided by 10^s once. Below 2^53
+    units that division is correctly rounded, so the double is identical to
+    casting the exact decimal sum; above it, or for a value that does not fit
+    in 64 bits, the exact decimal path is taken.
+    """
+    dtype = df.schema[column].dataType
+    if not isinstance(dtype, T.DecimalType):
+        return F.sum(column).cast("double")
+    c = F.col(column)
+    scale = dtype.scale
+    units = (c * F.lit(10 ** scale)).try_cast("bigint")
+    fast = F.sum(units)
+    overflow = F.sum(F.when(units.isNull() & c.isNotNull(), c))
+    exact = (fast.cast(T.DecimalType(38, scale)) / F.lit(10 ** scale)).cast(T.DecimalType(38, scale))
+    total_exact = F.when(overflow.isNull(), exact).otherwise(exact + overflow).cast("double")
+    return (F.when(overflow.isNull() & (F.abs(fast) < F.lit(2 ** 53)),
+                   fast.cast("double") / F.lit(float(10 ** scale)))
+            .otherwise(total_exact))
+
+
+def sum_weekly_columns(df: DataFrame) -> list:
+    """The four trailing sums. Money is summed exactly, then made double."""
     return [
         F.sum("order_count").alias("last12weeks_order_count"),
-        F.sum("order_total").cast("double").alias("last12weeks_order_total"),
-        F.sum("discount_total").cast("double").alias("last12weeks_discount_total"),
+        money_sum(df, "order_total").alias("last12weeks_order_total"),
+        money_sum(df, "discount_total").alias("last12weeks_discount_total"),
         F.sum("loyalty_earned").alias("last12weeks_loyalty_earned"),
     ]
 
@@ -120,8 +147,8 @@ def trailing_totals(weekly: DataFrame, as_of=DEFAULT_AS_OF,
     Every window row counts as given (repeats and corrected versions too); NULLs
     are skipped and a sum of only NULLs is NULL.
     """
-    return (trailing_window_filter(weekly, as_of, weeks)
-            .groupBy(*KEYS).agg(*sum_weekly_columns()))
+    window = trailing_window_filter(weekly, as_of, weeks)
+    return window.groupBy(*KEYS).agg(*sum_weekly_columns(window))
 
 
 # Report dates per broadcast pairing table; each date adds 7*weeks+1 small rows.
@@ -158,7 +185,7 @@ def windowed_totals(weekly: DataFrame, report_dates, weeks: int = TRAILING_WEEKS
     paired = parts[0]
     for p in parts[1:]:
         paired = paired.unionByName(p)
-    return paired.groupBy("report_date", *KEYS).agg(*sum_weekly_columns())
+    return paired.groupBy("report_date", *KEYS).agg(*sum_weekly_columns(paired))
 
 
 def distinct_week_ends(weekly: DataFrame, max_dates: int = 100_000) -> list:

@@ -119,3 +119,15 @@ def test_window_filter_is_pushed_to_scan(spark, sf_small):
 def test_lifetime_features_have_no_shuffle(spark, sf_small):
     plan = jobs.lifetime_features(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_money_sum_is_exact_beyond_double_and_long_range(spark):
+    from decimal import Decimal
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("m", T.DecimalType(20, 4))])
+    rows = [(1, Decimal("0.1000")), (1, Decimal("0.2000")), (2, Decimal("9999999999999999.9999")),
+            (2, Decimal("1.0001")), (3, None), (4, Decimal("123456789012.3456")), (4, Decimal("-0.0001"))]
+    df = spark.createDataFrame(rows, schema)
+    got = {r.k: r.s for r in df.groupBy("k").agg(feat.money_sum(df, "m").alias("s")).collect()}
+    want = {r.k: r.s for r in df.groupBy("k").agg(F.sum("m").cast("double").alias("s")).collect()}
+    assert got == want
