@@ -42,17 +42,16 @@ def _with_multiplicity(df: DataFrame, columns) -> DataFrame:
 
 def weekly_corrections(weekly: DataFrame) -> DataFrame:
     """Customer-weeks delivered in two or more different versions."""
+    # Versions with equal loaded_at are identical, so min_by/max_by pick the
+    # figures of the first and last load unambiguously (hash aggregation).
     distinct = weekly.select(*WEEKLY_COLUMNS).distinct()
-    first = F.min(F.struct("loaded_at", "order_total"))
-    last = F.max(F.struct("loaded_at", "order_total"))
+    loaded = F.col("loaded_at")
     return (distinct.groupBy("company_id", "customer_id", "week_end_date")
-            .agg(F.count(F.lit(1)).alias("versions"), first.alias("_first"), last.alias("_last"))
-            .where(F.col("versions") >= 2)
-            .select("company_id", "customer_id", "week_end_date", "versions",
-                    F.col("_first.loaded_at").alias("first_loaded"),
-                    F.col("_last.loaded_at").alias("last_loaded"),
-                    F.col("_first.order_total").alias("first_order_total"),
-                    F.col("_last.order_total").alias("last_order_total")))
+            .agg(F.count(F.lit(1)).alias("versions"),
+                 F.min(loaded).alias("first_loaded"), F.max(loaded).alias("last_loaded"),
+                 F.min_by("order_total", loaded).alias("first_order_total"),
+                 F.max_by("order_total", loaded).alias("last_order_total"))
+            .where(F.col("versions") >= 2))
 
 
 def weekly_quality_report(weekly: DataFrame) -> DataFrame:

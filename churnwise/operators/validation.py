@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnwise.sources.tables import SUMMARY_SCHEMA, WEEKLY_SCHEMA
 
@@ -73,15 +74,47 @@ def weekly_valid(weekly: DataFrame) -> DataFrame:
     return weekly.select(*WEEKLY_COLUMNS).where(weekly_row_reason().isNull())
 
 
+_FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+                T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def _carriers(df: DataFrame, column: str):
+    """Fixed-width columns that carry `column` exactly through an aggregation
+    buffer, and the expression that rebuilds it; None when there are none."""
+    dtype = df.schema[column].dataType
+    c = F.col(column)
+    if isinstance(dtype, _FIXED_WIDTH) or (isinstance(dtype, T.DecimalType) and dtype.precision <= 18):
+        return [(column, c)], lambda: F.col(column)
+    if isinstance(dtype, T.DecimalType) and dtype.precision - dtype.scale <= 18:
+        # Integer part and fraction in units of 10^-scale, both exact bigints.
+        whole = F.floor(c)
+        hi, lo = f"_{column}_hi", f"_{column}_lo"
+        parts = [(hi, whole.cast("bigint")), (lo, ((c - whole) * F.lit(10 ** dtype.scale)).cast("bigint"))]
+        wide = T.DecimalType(38, dtype.scale)
+        return parts, lambda: (F.col(hi).cast(wide) + F.col(lo).cast(wide) / F.lit(10 ** dtype.scale)).cast(dtype)
+    return None
+
+
 def latest_versions(rows: DataFrame, keys=WEEKLY_KEYS, order_col: str = "loaded_at") -> DataFrame:
     """One row per key: the row with the greatest `order_col`.
 
-    Expressed as max over a struct led by `order_col`, so the choice is a
-    mergeable aggregate (partial max per map task, final max after the
-    shuffle) and is deterministic even for identical re-deliveries.
+    Rows of one key with equal `order_col` must be identical (re-deliveries).
+    Each other column is taken with max_by over `order_col`, a mergeable
+    aggregate with fixed-width buffers, so Spark runs it as a hash aggregation
+    with map-side partial results; wide decimals travel as two exact bigints.
+    Columns that cannot travel that way fall back to max over a struct led by
+    `order_col` (a sort-based aggregation, also partial on the map side).
     """
     others = [c for c in rows.columns if c not in keys and c != order_col]
-    best = F.max(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_best")
-    return (rows.groupBy(*keys).agg(best)
-            .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [order_col] + others])
-            .select(*rows.columns))
+    carried = {c: _carriers(rows, c) for c in others}
+    if any(v is None for v in carried.values()) or _carriers(rows, order_col) is None:
+        best = F.max(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_best")
+        return (rows.groupBy(*keys).agg(best)
+                .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [order_col] + others])
+                .select(*rows.columns))
+    staged = rows.select(*keys, order_col, *[expr.alias(name) for c in others for name, expr in carried[c][0]])
+    o = F.col(order_col)
+    aggs = [F.max(o).alias(order_col)]
+    aggs += [F.max_by(name, o).alias(name) for c in others for name, _ in carried[c][0]]
+    out = staged.groupBy(*keys).agg(*aggs)
+    return out.select(*[F.col(c) if c in keys or c == order_col else carried[c][1]().alias(c) for c in rows.columns])

@@ -83,13 +83,27 @@ def merge_weekly_load(spark: SparkSession, load: DataFrame, table_path: str, rej
         if reads_table:
             # Materialise before overwriting the partitions the merge read from.
             merged = merged.checkpoint()
-        (merged.repartitionByRange("week_end_date", "company_id", "customer_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("week_end_date").parquet(table_path))
+        _write_by_week(spark, merged, table_path, len(weeks))
     _record_load(spark, table_path, load_id)
     return True
 
 
+def _write_by_week(spark: SparkSession, rows: DataFrame, table_path: str, weeks: int) -> None:
+    """Overwrite the touched week partitions with `rows`.
+
+    Rows are hash-partitioned on (week_end_date, customer bucket) into about
+    weeks x buckets tasks, so each task writes about one week's slice: a busy
+    week is split over several files and tasks, and no task writes a file for
+    every week. The bucket count comes from the session's shuffle width.
+    """
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(1, width // max(1, weeks))
+    bucket = F.pmod(F.xxhash64("company_id", "customer_id"), F.lit(buckets))
+    (rows.repartition(weeks * buckets, F.col("week_end_date"), bucket)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("week_end_date").parquet(table_path))
+
+
 def _stored_schema():
     from churnwise.sources.tables import WEEKLY_SCHEMA
     from pyspark.sql import types as T

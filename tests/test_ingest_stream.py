@@ -125,3 +125,20 @@ def test_request_stream_scores_each_id_once(spark, tmp_path):
     assert list(got[2].errors) == ["payload"] and got[2].churn_prediction is None
     assert got[3].churn_prediction == 0
     assert spark.read.parquet(out).where(F.col("request_id") == 1).count() == 1
+
+
+def test_latest_versions_keeps_wide_decimals_exact(spark):
+    rows = [
+        (1, 1, dt.date(2024, 12, 1), 1, D("-1.25"), D("-1.2345"), None, _t(1)),
+        (1, 1, dt.date(2024, 12, 1), 2, D("9.99"), D("9999999999999999.9999"), 7, _t(3)),
+        (1, 2, dt.date(2024, 12, 1), 3, None, D("-9999999999999999.9999"), -4, _t(2)),
+        (1, 2, dt.date(2024, 12, 1), 4, D("1.00"), None, 1, _t(1)),
+        (1, 3, dt.date(2024, 12, 8), 5, D("0.01"), D("-0.0001"), 0, _t(5)),
+    ]
+    df = _df(spark, rows)
+    got = _rows(val.latest_versions(df))
+    # The same choice through the struct path (a string column forces it).
+    forced = df.withColumn("tag", F.lit("x"))
+    via_struct = sorted(tuple(r)[:-1] for r in val.latest_versions(forced).select(*val.WEEKLY_COLUMNS, "tag").collect())
+    assert got == via_struct
+    assert got == sorted([tuple(r) for r in [rows[1], rows[2], rows[4]]])
