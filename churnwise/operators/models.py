@@ -23,6 +23,7 @@ import json
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -94,7 +95,13 @@ class ForestModel:
             settings: ForestSettings = ForestSettings(), weight_col: str | None = None,
             label: str = "churned") -> "ForestModel":
         pipeline = Pipeline(stages=cls.stages(features, scaler, settings, weight_col, label))
-        fitted = pipeline.fit(train.withColumn(label, F.col(label).cast("double")))
+        # The forest reads its input several times (split candidates, then
+        # its own binned copy); keep the training rows for the fit only.
+        rows = train.withColumn(label, F.col(label).cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fitted = pipeline.fit(rows)
+        finally:
+            rows.unpersist()
         return cls(profile_name, features, scaler, fitted)
 
     # ---- scoring --------------------------------------------------------
