@@ -108,26 +108,29 @@ def money_sum(df: DataFrame, column: str) -> Column:
     """Exact sum of a money column, returned as double.
 
     A decimal(p, s) sum widens beyond 18 digits, which Spark aggregates with
-    one arbitrary-precision object per update. Instead each value is counted
-    in its smallest unit (value x 10^s, an exact 64-bit integer), the units
-    are summed as bigint, and the total is divided by 10^s once. Below 2^53
-    units that division is correctly rounded, so the double is identical to
-    casting the exact decimal sum; above it, or for a value that does not fit
-    in 64 bits, the exact decimal path is taken.
+    one arbitrary-precision value per update. Instead the sum is kept in
+    exact 64-bit integers: values of up to 18 digits are counted in their
+    smallest unit (value x 10^s always fits); wider values are split into an
+    integer part and a fraction in units of 10^-s, summed separately. The
+    total number of units is rebuilt once per group as a decimal and divided
+    by 10^s once: below 2^53 units as a correctly rounded double division
+    (identical to casting the exact decimal sum), above it through the exact
+    decimal.
     """
     dtype = df.schema[column].dataType
-    if not isinstance(dtype, T.DecimalType):
+    if not isinstance(dtype, T.DecimalType) or dtype.precision - dtype.scale > 18:
         return F.sum(column).cast("double")
     c = F.col(column)
     scale = dtype.scale
-    units = (c * F.lit(10 ** scale)).try_cast("bigint")
-    fast = F.sum(units)
-    overflow = F.sum(F.when(units.isNull() & c.isNotNull(), c))
-    exact = (fast.cast(T.DecimalType(38, scale)) / F.lit(10 ** scale)).cast(T.DecimalType(38, scale))
-    total_exact = F.when(overflow.isNull(), exact).otherwise(exact + overflow).cast("double")
-    return (F.when(overflow.isNull() & (F.abs(fast) < F.lit(2 ** 53)),
-                   fast.cast("double") / F.lit(float(10 ** scale)))
-            .otherwise(total_exact))
+    wide = T.DecimalType(38, 0)
+    if dtype.precision <= 18:
+        units = F.sum((c * F.lit(10 ** scale)).cast("bigint")).cast(wide)
+    else:
+        whole = F.floor(c)
+        units = (F.sum(whole.cast("bigint")).cast(wide) * F.lit(10 ** scale)
+                 + F.sum(((c - whole) * F.lit(10 ** scale)).cast("bigint")).cast(wide)).cast(wide)
+    return (F.when(F.abs(units) < F.lit(2 ** 53), units.cast("double") / F.lit(float(10 ** scale)))
+            .otherwise((units / F.lit(10 ** scale)).cast("double")))
 
 
 def sum_weekly_columns(df: DataFrame) -> list:
