@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from churnwise.session import checkpoint_root
-from churnwise.sources.requests import earliest_per_request, parse_requests
-from churnwise.sources.store import table_exists
+from churnwise.sources.requests import parse_requests
 from churnwise.sources.tables import REQUEST_SCHEMA
 from churnwise.streaming.weekly import _run
 
@@ -16,46 +16,57 @@ OUTPUT_COLUMNS = ["request_id", "received_at", "days_since_last_order", "avg_ord
                   "errors", "churn_prediction"]
 
 
+def _first_arrival(key, batches, state):
+    """Emit a request id's earliest row the first time the id is seen; later
+    arrivals of a seen id emit nothing. The flag lives in the state store."""
+    import pandas as pd
+
+    frames = list(batches)
+    if state.exists:
+        return
+    rows = pd.concat(frames, ignore_index=True)
+    state.update((True,))
+    yield rows.loc[[rows["received_at"].idxmin()]]
+
+
+def first_arrivals(requests: DataFrame) -> DataFrame:
+    """Each request id once, from its earliest arrival within the micro-batch
+    that first contains it; the set of seen ids is kept in the streaming state
+    store (partitioned by id), so repeats are dropped across micro-batches and
+    restarts without reading earlier output."""
+    return requests.groupBy("request_id").applyInPandasWithState(
+        _first_arrival, outputStructType=REQUEST_SCHEMA, stateStructType="seen boolean",
+        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+
+
 def run_request_scoring(spark: SparkSession, source_path: str, output_path: str, checkpoint_path: str,
                         model, max_files_per_trigger: int | None = None, available_now: bool = True):
     """Parse and score each new request id once.
 
-    Per micro-batch: keep each id's earliest arrival in the batch, drop ids
-    already written by earlier batches, parse, score valid requests, and
-    write the batch's rows into the output under its batch id (replacing that
-    partition if the batch is replayed after a restart).
+    New ids pass the state-store filter, are parsed, and the valid ones are
+    scored; each micro-batch's rows are written into the output under the
+    batch id, replacing that partition if the batch is replayed after a
+    restart (the state store is restored to the same version, so a replay
+    emits the same ids).
     """
     checkpoint_root(spark)
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_path)
+    fresh = first_arrivals(reader.parquet(source_path))
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        first = earliest_per_request(batch)
-        if table_exists(spark, output_path):
-            seen = (spark.read.parquet(output_path).where(F.col("batch_id") != batch_id)
-                    .select("request_id"))
-            first = first.join(seen, "request_id", "left_anti")
-        parsed = parse_requests(first)
-        valid = F.size("errors") == 0
-        staged = parsed.select("request_id", "received_at", "errors",
-                               *[F.when(valid, F.col(f)).alias(f) for f in model.features])
-        scored = model.predict(staged)
-        out = parsed.join(scored.select("request_id", "churn_prediction"), "request_id")
-        # Materialise before writing into the folder the batch just read from.
-        out = out.select(*OUTPUT_COLUMNS).checkpoint()
-        (out.select(*OUTPUT_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        # A request with a problem has a NULL feature, so the model gives it
+        # a NULL prediction while the parsed values stay as parsed.
+        scored = model.predict(parse_requests(batch))
+        (scored.select(*OUTPUT_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(output_path))
 
-    writer = stream.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint_path)
+    writer = fresh.writeStream.outputMode("append").foreachBatch(score).option("checkpointLocation", checkpoint_path)
     return _run(writer, available_now)
 
 
 def scored_requests(spark: SparkSession, output_path: str) -> DataFrame:
-    """One row per request id: its earliest scored arrival."""
-    log = spark.read.parquet(output_path).drop("batch_id")
-    first = F.min(F.struct("received_at", *[c for c in OUTPUT_COLUMNS if c not in ("request_id", "received_at")]))
-    return (log.groupBy("request_id").agg(first.alias("_f"))
-            .select("request_id", "_f.*").select(*OUTPUT_COLUMNS))
+    """The scored requests, one row per request id."""
+    return spark.read.parquet(output_path).select(*OUTPUT_COLUMNS)
