@@ -15,6 +15,7 @@ large group of copies spread over several range partitions.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ def row_hash(columns, seed: int) -> list:
     return [F.xxhash64(F.lit(seed), *cols), F.hash(F.lit(seed), *cols).cast("bigint")]
 
 
-def test_quotas(n: int, n1: int, test_fraction: float = 0.2) -> tuple:
+def holdout_quotas(n: int, n1: int, test_fraction: float = 0.2) -> tuple:
     """Test rows per class (class 0, class 1) for an exact stratified split.
 
     t = ceil(n * fraction) test rows in all; class 1 gets its share rounded
@@ -63,7 +64,7 @@ def test_quotas(n: int, n1: int, test_fraction: float = 0.2) -> tuple:
     """
     if n == 0:
         return 0, 0
-    t = math.ceil(n * test_fraction - 1e-12)
+    t = math.ceil(n * Fraction(test_fraction).limit_denominator(10 ** 6))
     t1 = (2 * t * n1 + n) // (2 * n)
     return t - t1, t1
 
@@ -78,7 +79,7 @@ def stratified_split(df: DataFrame, label: str = "churned", seed: int = 42,
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     n1 = int(counts.get(1, 0))
     n = int(sum(counts.values()))
-    q0, q1 = test_quotas(n, n1, test_fraction)
+    q0, q1 = holdout_quotas(n, n1, test_fraction)
     ranked = rank_within(df, row_hash(df.columns, seed), group=label, name="_class_rank")
     quota = F.when(F.col(label) == 1, F.lit(q1)).otherwise(F.lit(q0))
     return (ranked.withColumn(name, F.when(F.col("_class_rank") < quota, F.lit("test")).otherwise(F.lit("train")))

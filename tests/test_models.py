@@ -55,8 +55,8 @@ def test_rank_handles_a_large_group_of_copies(spark):
 
 
 def test_quota_rounding():
-    assert ranking.test_quotas(10, 2) == (2, 0) or ranking.test_quotas(10, 2) == (1, 1)
-    assert sum(ranking.test_quotas(101, 30)) == 21
+    assert ranking.holdout_quotas(10, 2) == (2, 0) or ranking.holdout_quotas(10, 2) == (1, 1)
+    assert sum(ranking.holdout_quotas(101, 30)) == 21
 
 
 def test_scaler_constant_column(spark):
