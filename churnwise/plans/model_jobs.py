@@ -23,8 +23,8 @@ from churnwise.sources.store import output_path
 
 KEYS = ["company_id", "customer_id"]
 
-# Stand-in lifetime scorer for checking evaluation on known scores: churn when
-# recency exceeds 270 days; the score is the recency itself.
+# Fixed-rule lifetime scorer: churn when recency exceeds 270 days; its score is
+# the recency itself. Metrics and explanations over it are reproducible exactly.
 RECENCY_RULE = RuleModel(LIFETIME_FEATURES, "days_since_last_order > 270", [0.2, 0.4, 0.2, 0.1, 0.1],
                          name="recency_rule")
 
@@ -85,7 +85,7 @@ FROM ts GROUP BY churned
 """)
 
 
-# ---- evaluation on stand-in scores ---------------------------------------
+# ---- evaluation of the fixed-rule scorer ---------------------------------
 
 def _recency_scored(spark, data_dir) -> DataFrame:
     return RECENCY_RULE.predict(_training_set(spark, data_dir)).withColumn(
@@ -93,7 +93,7 @@ def _recency_scored(spark, data_dir) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts by actual and predicted class for the recency-rule stand-in scorer."""
+    """Counts by actual and predicted class for the recency-rule scorer."""
     return ev.confusion_matrix(_recency_scored(spark, data_dir))
 
 
@@ -106,7 +106,7 @@ CONFUSION_MATRIX_SQL = _ts_sql(_CM_CTE + "SELECT actual, predicted, rows FROM cm
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall, F1 and support per class plus averages, for the stand-in scorer."""
+    """Precision, recall, F1 and support per class plus averages, for the recency-rule scorer."""
     return ev.classification_report(ev.confusion_matrix(_recency_scored(spark, data_dir)))
 
 

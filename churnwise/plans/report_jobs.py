@@ -23,7 +23,8 @@ from churnwise.sources.uploads import CSV_OPTIONS
 KEYS = ["company_id", "customer_id"]
 REPORT_COLUMNS = ["customer_id", *WEEKLY_FEATURES, "top_factor_1", "top_factor_2"]
 
-# Stand-in weekly scorer: churn when fewer than 3 orders in 12 weeks.
+# Fixed-rule weekly scorer: churn when fewer than 3 orders in 12 weeks. It makes
+# the report operators reproducible without a trained forest.
 ORDER_COUNT_RULE = RuleModel(WEEKLY_FEATURES, "last12weeks_order_count < 3", [0.3, 0.3, 0.1, 0.3],
                              name="order_count_rule")
 
@@ -104,7 +105,7 @@ def report_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, advi
     return summary
 
 
-# ---- stand-in scorer over trailing totals --------------------------------
+# ---- fixed-rule scorer over trailing totals -------------------------------
 
 def _rule_scored(spark, data_dir) -> DataFrame:
     return ORDER_COUNT_RULE.predict(feat.trailing_totals(tables.weekly(spark, data_dir)))
