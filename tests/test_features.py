@@ -131,3 +131,15 @@ def test_money_sum_is_exact_beyond_double_and_long_range(spark):
     got = {r.k: r.s for r in df.groupBy("k").agg(feat.money_sum(df, "m").alias("s")).collect()}
     want = {r.k: r.s for r in df.groupBy("k").agg(F.sum("m").cast("double").alias("s")).collect()}
     assert got == want
+
+
+def test_nan_counts_as_missing_in_labels(spark):
+    # Made-up feature rows for the test, with NaN where a rate would be.
+    rows = [(1, 1, 5, float("nan"), 1.0, 1.0, 1.0), (1, 2, 500, float("nan"), 1.0, 1.0, 1.0),
+            (1, 3, None, 0.05, 1.0, 1.0, 1.0)]
+    cols = ("company_id long, customer_id long, days_since_last_order long, avg_order_count_weekly double, "
+            "avg_order_count_monthly double, avg_order_total_weekly double, avg_order_total_monthly double")
+    df = spark.createDataFrame(rows, cols)
+    got = {r.customer_id: r.churned for r in lab.label_lifetime(df).collect()}
+    assert got == {1: 0, 2: 1, 3: 1}
+    assert lab.lifetime_training_set(df).count() == 0

@@ -199,3 +199,9 @@ def test_report_history_jobs_agree(spark, sf_small):
     rolling = report_jobs.rolling_trailing_totals(spark, sf_small)
     per_date = {r.report_date: r["count"] for r in rolling.groupBy("report_date").count().collect()}
     assert per_date == {d: r.customers for d, r in trend.items()}
+
+
+def test_factor_importances_print_to_three_decimals():
+    from churnwise.advice.prompts import factor_lines
+    text = factor_lines([("Days Since Last Order", 0.0625), ("Average Weekly Order Count", 0.4)])
+    assert text == "- Days Since Last Order (importance 0.062)\n- Average Weekly Order Count (importance 0.400)"
