@@ -91,15 +91,17 @@ def merge_weekly_load(spark: SparkSession, load: DataFrame, table_path: str, rej
 def _write_by_week(spark: SparkSession, rows: DataFrame, table_path: str, weeks: int) -> None:
     """Overwrite the touched week partitions with `rows`.
 
-    Rows are hash-partitioned on (week_end_date, customer bucket) into about
-    weeks x buckets tasks, so each task writes about one week's slice: a busy
-    week is split over several files and tasks, and no task writes a file for
-    every week. The bucket count comes from the session's shuffle width.
+    Rows are hash-partitioned on (week_end_date, customer bucket). When the
+    session's shuffle width exceeds the number of weeks, each week is split
+    into width // weeks buckets, so a busy week is written by several tasks
+    and each task writes about one week's slice. Otherwise each task writes a
+    few whole weeks. Either way no task writes a file for every week.
     """
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(1, width // max(1, weeks))
+    tasks = weeks * buckets if buckets > 1 else width
     bucket = F.pmod(F.xxhash64("company_id", "customer_id"), F.lit(buckets))
-    (rows.repartition(weeks * buckets, F.col("week_end_date"), bucket)
+    (rows.repartition(tasks, F.col("week_end_date"), bucket)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("week_end_date").parquet(table_path))
 
