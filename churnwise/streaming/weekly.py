@@ -61,18 +61,10 @@ def run_weekly_totals(spark: SparkSession, source_path: str, totals_path: str, c
     newest row per customer.
     """
     window = feat.trailing_window_filter(weekly_stream(spark, source_path, max_files_per_trigger), as_of)
-    sums = window.groupBy(*KEYS).agg(
-        F.sum("order_count").alias("last12weeks_order_count"),
-        F.sum("order_total").alias("_order_total"),
-        F.sum("discount_total").alias("_discount_total"),
-        F.sum("loyalty_earned").alias("last12weeks_loyalty_earned"))
+    sums = window.groupBy(*KEYS).agg(*feat.sum_weekly_columns(window))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*KEYS, "last12weeks_order_count",
-                      F.col("_order_total").cast("double").alias("last12weeks_order_total"),
-                      F.col("_discount_total").cast("double").alias("last12weeks_discount_total"),
-                      "last12weeks_loyalty_earned")
-         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(totals_path))
 

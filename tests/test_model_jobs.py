@@ -138,3 +138,20 @@ def test_coefficient_importance_is_nonnegative(spark, sf_small):
     assert len(rows) == 9 and all(r.importance >= 0 for r in rows)
     life = sorted((r for r in rows if r.profile == "lifetime"), key=lambda r: -r.importance)
     assert life[0].feature in ("days_since_last_order", "avg_order_count_weekly")
+
+
+def test_report_csv_is_written_in_key_order(spark, sf_small):
+    import csv
+    import glob
+    import os
+    from churnwise.session import local_fs_path
+    from churnwise.sources.store import output_path
+    rows = report_jobs.next_week_report(spark, sf_small).count()
+    folder = local_fs_path(output_path(spark, sf_small, "next_week_report_csv"))
+    lines = []
+    for path in sorted(glob.glob(os.path.join(folder, "part-*.csv"))):
+        with open(path, newline="", encoding="utf-8") as fh:
+            data = list(csv.reader(fh))
+        assert data[0][:2] == ["company_id", "customer_id"]
+        lines += [(int(r[0]), int(r[1])) for r in data[1:]]
+    assert len(lines) == rows and lines == sorted(lines)
