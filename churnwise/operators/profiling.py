@@ -39,7 +39,9 @@ def label_disagreement(summary: DataFrame, weekly: DataFrame, as_of=DEFAULT_AS_O
 def window_absentees(summary: DataFrame, weekly: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Customers who ordered but have no weekly row in the trailing window."""
     ordered = summary.where(F.col("latest_tx_date").isNotNull()).select(*KEYS, "latest_tx_date").distinct()
-    active = feat.trailing_window_filter(weekly, as_of).select(*KEYS)
+    # Distinct keys first: partial aggregation shrinks ~one row per active
+    # week to one per customer before the shuffle the anti join reuses.
+    active = feat.trailing_window_filter(weekly, as_of).select(*KEYS).distinct()
     return (ordered.join(active, KEYS, "left_anti")
             .select(*KEYS, "latest_tx_date",
                     day_diff(F.col("latest_tx_date"), as_timestamp(as_of)).alias("days_since_last_order")))

@@ -46,3 +46,34 @@ def test_split_quotas_sum_and_stay_in_range(n, data):
     q0, q1 = holdout_quotas(n, n1)
     assert q0 + q1 == math.ceil(n / 5)
     assert 0 <= q1 <= n1 and 0 <= q0 <= n - n1
+
+
+weekly_rows = st.lists(st.tuples(
+    st.integers(1, 2), st.integers(1, 3), st.sampled_from([0, 7, 14]), st.integers(0, 5),
+    st.one_of(st.none(), st.integers(-500, 500)), st.one_of(st.none(), st.integers(0, 99)),
+    st.integers(0, 6)), min_size=1, max_size=30)
+
+
+@settings(max_examples=15, deadline=None)
+@given(weekly_rows)
+def test_latest_versions_matches_brute_force(spark, raw):
+    import datetime as dt
+    from decimal import Decimal
+    from churnwise.operators.validation import latest_versions
+    from churnwise.sources.tables import WEEKLY_SCHEMA
+    rows = {}
+    for company, customer, week, count, total, disc, load in raw:
+        key = (company, customer, dt.date(2024, 12, 1) + dt.timedelta(days=week), dt.datetime(2024, 12, 2, load))
+        # Rows equal in key and load time are copies, as in the weekly table.
+        rows.setdefault(key, (count, None if total is None else Decimal(total) / 100,
+                              None if disc is None else Decimal(disc) / 10000, count * 10))
+    data = [(k[0], k[1], k[2], v[0], v[1], v[2], v[3], k[3]) for k, v in rows.items()]
+    data = data + data[: len(data) // 2]
+    df = spark.createDataFrame(data, WEEKLY_SCHEMA)
+    got = sorted(tuple(r) for r in latest_versions(df).collect())
+    best = {}
+    for r in data:
+        k = r[:3]
+        if k not in best or r[7] > best[k][7]:
+            best[k] = r
+    assert got == sorted(best.values())
