@@ -1,11 +1,10 @@
 """Classification metrics as small DataFrames.
 
 Confusion counts come from one global aggregation; the per-class report is
-derived from those four numbers. The exact ROC AUC uses Spark ML's
-BinaryClassificationEvaluator without down-sampling (numBins=0), which groups
-rows by distinct score, sorts the groups in a distributed sort and integrates
-the ROC curve with trapezoids, so tied scores count one half. The binned AUC
-needs no sort at all: it histograms scores into fixed bins.
+derived from those four numbers. The exact ROC AUC is the rank-sum
+(Mann-Whitney) statistic computed from a distributed sort with exact integer
+sums, so tied scores count one half and the only rounding is one division.
+The binned AUC needs no sort at all: it histograms scores into fixed bins.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from __future__ import annotations
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnwise.errors import SingleClassError
 
@@ -66,14 +66,37 @@ def class_counts(df: DataFrame, label: str = "churned") -> tuple:
 
 
 def exact_auc(df: DataFrame, label: str = "churned", score: str = "score") -> tuple:
-    """(auc, positives, negatives). Fails when a class is absent."""
-    pos, neg = class_counts(df, label)
+    """(auc, positives, negatives): the exact area under the ROC curve.
+
+    AUC = (R - P(P+1)/2) / (P N), where R is the positives' rank sum with tied
+    scores sharing their mid-rank. Ranks come from a distributed sort
+    (range partitioning; ties spread by a salt), tie groups from one
+    aggregation per distinct score, and 2R is summed as an exact integer, so
+    the only rounding is the final division. Rows with a NULL score or label
+    are left out. Fails when a class is absent.
+    """
+    rows = df.select(F.col(score).cast("double").alias("_s"), F.col(label).cast("int").alias("_y")).where(
+        F.col("_s").isNotNull() & F.col("_y").isNotNull())
+    pos, neg = class_counts(rows, "_y")
     if pos == 0 or neg == 0:
         raise SingleClassError(f"ROC AUC needs both classes (positives={pos}, negatives={neg})")
+    from churnwise.operators.ranking import rank_within
+    ranked = rank_within(rows, ["_s"], name="_order")
+    ties = ranked.groupBy("_s").agg(F.min("_order").alias("lo"), F.count(F.lit(1)).alias("c"),
+                                    F.count_if(F.col("_y") == 1).alias("p"))
+    wide = T.DecimalType(38, 0)
+    # Twice the positives' 1-based mid-rank sum: p x (2 lo + c + 1) per tie group.
+    twice_r = ties.agg(F.sum(F.col("p").cast(wide) * (2 * F.col("lo") + F.col("c") + 1).cast(wide))).first()[0]
+    numerator = int(twice_r) - pos * (pos + 1)
+    return numerator / (2 * pos * neg), pos, neg
+
+
+def evaluator_auc(df: DataFrame, label: str = "churned", score: str = "score") -> float:
+    """Spark ML's area under ROC (trapezoids over the full ROC curve)."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="_score", labelCol="_label",
                                               metricName="areaUnderROC", numBins=0)
     scored = df.select(F.col(score).cast("double").alias("_score"), F.col(label).cast("double").alias("_label"))
-    return float(evaluator.evaluate(scored)), pos, neg
+    return float(evaluator.evaluate(scored))
 
 
 def roc_auc(df: DataFrame, label: str = "churned", score: str = "score") -> DataFrame:

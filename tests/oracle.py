@@ -74,7 +74,7 @@ def same(a, b, rel=1e-9):
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         try:
-            return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
+            return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9 if rel else 0.0)
         except (TypeError, ValueError):
             return False
     if isinstance(a, tuple) and isinstance(b, tuple):

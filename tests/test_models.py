@@ -91,3 +91,9 @@ def test_binned_auc_close_to_exact(spark, sf_mid):
     binned = jobs.roc_auc_binned(spark, sf_mid).first()
     assert abs(exact.auc - binned.auc) <= 0.005
     assert (exact.positives, exact.negatives) == (binned.positives, binned.negatives)
+
+
+def test_exact_auc_agrees_with_spark_ml(spark, sf_mid):
+    scored = jobs._recency_scored(spark, sf_mid)
+    auc, pos, neg = ev.exact_auc(scored, "churned", "score")
+    assert auc == pytest.approx(ev.evaluator_auc(scored, "churned", "score"), abs=1e-12)
