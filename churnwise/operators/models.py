@@ -57,6 +57,10 @@ class ForestSettings:
     seed: int = 42
     features_per_split: int | None = None  # floor(sqrt(#features)) when None
     max_memory_mb: int = 1024
+    # Rows a leaf must hold; 1 grows trees fully. A fitted forest lives on the
+    # driver, so with noisy labels over very many rows raise this to bound
+    # the number of leaves.
+    min_rows_per_leaf: int = 1
 
     def subset_for(self, n_features: int) -> str:
         k = self.features_per_split or max(1, math.isqrt(n_features))
@@ -84,7 +88,7 @@ class ForestModel:
             rawPredictionCol=f"{_PREFIX}raw", probabilityCol=f"{_PREFIX}prob", predictionCol=f"{_PREFIX}pred",
             numTrees=settings.num_trees, maxDepth=settings.max_depth, maxBins=settings.max_bins,
             impurity="gini", featureSubsetStrategy=settings.subset_for(len(features)), seed=settings.seed,
-            minInstancesPerNode=1, minInfoGain=0.0, bootstrap=True, subsamplingRate=1.0,
+            minInstancesPerNode=settings.min_rows_per_leaf, minInfoGain=0.0, bootstrap=True, subsamplingRate=1.0,
             maxMemoryInMB=settings.max_memory_mb, cacheNodeIds=True)
         if weight_col:
             forest = forest.setWeightCol(weight_col)
