@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,12 +93,17 @@ def train_profile(spark: SparkSession, labelled: DataFrame, profile: Profile, bu
     scaler = fit_scaler(train, features)
     model = ForestModel.fit(train, profile.name, features, scaler, settings, weight_col="_weight", label=LABEL)
     model.save(spark, bundle_path)
-    test = model.predict(split.where(F.col("split") == "test"))
-    cm = {(r["actual"], r["predicted"]): int(r["rows"]) for r in ev.confusion_matrix(test, LABEL).collect()}
-    acc = (cm[(0, 0)] + cm[(1, 1)]) / test_rows if test_rows else None
-    auc = None
-    if counts.get(("test", 0), 0) and counts.get(("test", 1), 0):
-        auc = ev.exact_auc(test, LABEL, "churn_probability")[0]
+    # Hold-out predictions feed both the confusion counts and the AUC.
+    test = (model.predict(split.where(F.col("split") == "test")).select(LABEL, "churn_probability", "churn_prediction")
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        cm = {(r["actual"], r["predicted"]): int(r["rows"]) for r in ev.confusion_matrix(test, LABEL).collect()}
+        acc = (cm[(0, 0)] + cm[(1, 1)]) / test_rows if test_rows else None
+        auc = None
+        if counts.get(("test", 0), 0) and counts.get(("test", 1), 0):
+            auc = ev.exact_auc(test, LABEL, "churn_probability")[0]
+    finally:
+        test.unpersist()
     return TrainingResult(profile.name, model, bundle_path, rows_fetched, float(head["rate"]),
                           sum(counts.values()), train_rows, test_rows, counts.get(("test", 1), 0),
                           acc, auc, cm, split)
