@@ -142,3 +142,16 @@ def test_latest_versions_keeps_wide_decimals_exact(spark):
     via_struct = sorted(tuple(r)[:-1] for r in val.latest_versions(forced).select(*val.WEEKLY_COLUMNS, "tag").collect())
     assert got == via_struct
     assert got == sorted([tuple(r) for r in [rows[1], rows[2], rows[4]]])
+
+
+def test_stream_replay_after_a_stop_inside_a_batch(spark, tmp_path):
+    # A stop after the merge but before the stream recorded the batch: the
+    # restarted stream replays batch 0, which the merge log already holds.
+    src = str(tmp_path / "src")
+    table, rejects, ckpt = str(tmp_path / "cur"), str(tmp_path / "q"), str(tmp_path / "ckpt")
+    _df(spark, ROWS).coalesce(1).write.mode("append").parquet(src)
+    ingest.merge_weekly_load(spark, _df(spark, ROWS), table, rejects, load_id="batch-000000000000")
+    before = _rows(ingest.read_current_weekly(spark, table))
+    sweek.run_weekly_ingest(spark, src, table, rejects, ckpt)
+    assert _rows(ingest.read_current_weekly(spark, table)) == before
+    assert spark.read.parquet(rejects).count() == 3
