@@ -77,3 +77,17 @@ def test_latest_versions_matches_brute_force(spark, raw):
         if k not in best or r[7] > best[k][7]:
             best[k] = r
     assert got == sorted(best.values())
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 4)), min_size=1, max_size=60),
+       st.integers(1, 7))
+def test_rank_within_is_dense_and_ordered(spark, rows, partitions):
+    from churnwise.operators.ranking import rank_within
+    df = spark.createDataFrame(rows, "g int, v int")
+    out = rank_within(df, ["v"], group="g", partitions=partitions).collect()
+    assert len(out) == len(rows)
+    for g in {r.g for r in out}:
+        mine = sorted((r._rank, r.v) for r in out if r.g == g)
+        assert [r for r, _ in mine] == list(range(len(mine)))
+        assert [v for _, v in mine] == sorted(v for gg, v in rows if gg == g)
