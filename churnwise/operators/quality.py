@@ -8,8 +8,6 @@ pre-aggregated on the map side before any shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

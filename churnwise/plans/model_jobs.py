@@ -15,11 +15,10 @@ from churnwise.operators.ranking import stratified_folds, stratified_split as sp
 from churnwise.operators.scaling import apply_scaler, fit_scaler, scaler_frame
 from churnwise.operators.scoring import risk_verdict
 from churnwise.plans import training
-from churnwise.plans.feature_jobs import LIFETIME_TRAINING_SET_VIEW_SQL, TRAILING_TOTALS_VIEW_SQL
+from churnwise.plans.feature_jobs import LIFETIME_TRAINING_SET_VIEW_SQL
 from churnwise.plans.training import METRICS_SCHEMA, trained
 from churnwise.profiles import DEFAULT_AS_OF, LIFETIME, LIFETIME_FEATURES, WEEKLY, WEEKLY_FEATURES
 from churnwise.sources import tables
-from churnwise.sources.store import output_path
 
 KEYS = ["company_id", "customer_id"]
 

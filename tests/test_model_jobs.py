@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators import importance as imp
-from churnwise.plans import model_jobs, quality_jobs, report_jobs, scoring_jobs
+from churnwise.plans import model_jobs, report_jobs, scoring_jobs
 from churnwise.plans.model_jobs import RECENCY_RULE
 from churnwise.profiles import LIFETIME_FEATURES
 from churnwise.sources import tables

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from churnwise.advice.enrich import NOT_CONFIGURED, with_advice
 from churnwise.errors import EmptyInputError, MissingColumnError
-from churnwise.operators import features as feat
 from churnwise.plans import report_jobs, scoring_jobs
 from churnwise.plans.model_jobs import RECENCY_RULE
 from churnwise.plans.report_jobs import ORDER_COUNT_RULE, churn_report
