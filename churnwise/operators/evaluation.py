@@ -143,3 +143,20 @@ def class_weights(df: DataFrame, label: str = "churned") -> DataFrame:
 def accuracy(df: DataFrame, label: str = "churned", prediction: str = "churn_prediction") -> float:
     row = df.agg(F.avg((F.col(label) == F.col(prediction)).cast("double")).alias("a")).first()
     return float(row["a"]) if row["a"] is not None else None
+
+
+def calibration(scored: DataFrame, label: str = "churned", probability: str = "churn_probability",
+                bins: int = 10) -> DataFrame:
+    """Per probability bin (equal width over [0, 1]): rows, mean predicted
+    probability and the share actually labelled 1. A well-calibrated model
+    has the two close in every bin. One aggregation with at most `bins`
+    groups."""
+    p = F.col(probability).cast("double")
+    b = F.least(F.floor(p * bins), F.lit(bins - 1)).cast("int")
+    return (scored.where(p.isNotNull() & F.col(label).isNotNull())
+            .groupBy(b.alias("bin"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg(p).alias("mean_probability"),
+                 F.avg(F.col(label).cast("double")).alias("churn_share"))
+            .select((F.col("bin") + 1).alias("decile"), (F.col("bin") / F.lit(float(bins))).alias("lower"),
+                    ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"),
+                    "rows", "mean_probability", "churn_share"))

@@ -267,6 +267,15 @@ def cross_validated_auc(spark: SparkSession, data_dir: str, k: int = 5,
     return spark.createDataFrame(out, "fold int, test_rows bigint, auc double, spread double")
 
 
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration of the lifetime forest on its hold-out rows: per probability
+    decile, the mean predicted churn probability against the share labelled
+    churned by the rule."""
+    r = trained(spark, data_dir, "lifetime")
+    test = r.model.predict(r.split.where(F.col("split") == "test"))
+    return ev.calibration(test, "churned", "churn_probability")
+
+
 # ---- scoring whole tables ------------------------------------------------
 
 def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:

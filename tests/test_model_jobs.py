@@ -155,3 +155,21 @@ def test_report_csv_is_written_in_key_order(spark, sf_small):
         assert data[0][:2] == ["company_id", "customer_id"]
         lines += [(int(r[0]), int(r[1])) for r in data[1:]]
     assert len(lines) == rows and lines == sorted(lines)
+
+
+def test_model_calibration_bins(spark, sf_small):
+    rows = model_jobs.model_calibration(spark, sf_small).collect()
+    m = model_jobs.train_lifetime(spark, sf_small).first()
+    assert sum(r.rows for r in rows) == m.test_rows
+    for r in rows:
+        assert 1 <= r.decile <= 10 and r.lower <= r.mean_probability <= r.upper
+        assert 0.0 <= r.churn_share <= 1.0
+
+
+def test_calibration_on_known_scores(spark):
+    from churnwise.operators import evaluation as ev
+    # Made-up scores for the test.
+    df = spark.createDataFrame([(1, 0.95), (1, 0.91), (0, 0.92), (0, 0.05), (1, 1.0), (0, 0.0)],
+                               "churned int, churn_probability double")
+    got = {r.decile: (r.rows, round(r.churn_share, 6)) for r in ev.calibration(df).collect()}
+    assert got == {10: (4, 0.75), 1: (2, 0.0)}
