@@ -209,3 +209,26 @@ SELECT report_date, CAST(count(*) AS BIGINT) AS customers,
                 AS INTEGER)) / count(*) AS churn_rate
 FROM r GROUP BY report_date
 """
+
+
+def weekly_feature_drift(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Median and 90th percentile of each trailing 12-week feature among active
+    customers at every week end, with the change since the previous week end.
+
+    The windowed totals for all week ends come from one aggregation; the
+    percentiles are mergeable approximate quantile summaries per report date
+    (rank error at most n / accuracy, every value an actual value). The change
+    is taken over the small (report date x feature) table.
+    """
+    from pyspark.sql import Window
+    weekly = tables.weekly(spark, data_dir)
+    totals = feat.windowed_totals(weekly, feat.distinct_week_ends(weekly))
+    probs = F.array(F.lit(0.5), F.lit(0.9))
+    per_date = totals.groupBy("report_date").agg(*[
+        F.percentile_approx(F.col(f).cast("double"), probs, accuracy).alias(f) for f in WEEKLY_FEATURES])
+    cells = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("q")) for f in WEEKLY_FEATURES])
+    long = per_date.select("report_date", F.inline(cells)).select(
+        "report_date", "feature", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+    prev = Window.partitionBy("feature").orderBy("report_date")
+    return (long.withColumn("p50_change", F.col("p50") - F.lag("p50").over(prev))
+            .withColumn("p90_change", F.col("p90") - F.lag("p90").over(prev)))

@@ -204,3 +204,22 @@ def test_factor_importances_print_to_three_decimals():
     from churnwise.advice.prompts import factor_lines
     text = factor_lines([("Days Since Last Order", 0.0625), ("Average Weekly Order Count", 0.4)])
     assert text == "- Days Since Last Order (importance 0.062)\n- Average Weekly Order Count (importance 0.400)"
+
+
+def test_weekly_feature_drift_values_are_near_their_rank(spark, sf_small):
+    import math
+    drift = report_jobs.weekly_feature_drift(spark, sf_small).collect()
+    rolling = report_jobs.rolling_trailing_totals(spark, sf_small).toPandas()
+    by_key = {(r.report_date, r.feature): r for r in drift}
+    dates = sorted({r.report_date for r in drift})
+    for (d, f), r in list(by_key.items())[:60]:
+        values = sorted(v for v in rolling.loc[rolling.report_date == d, f].dropna().tolist())
+        if not values:
+            continue
+        n = len(values)
+        for p, v in ((0.5, r.p50), (0.9, r.p90)):
+            positions = [i + 1 for i, x in enumerate(values) if x == v]
+            assert positions and min(abs(i - math.ceil(p * n)) for i in positions) <= max(1, 0.01 * n)
+        i = dates.index(d)
+        if i > 0 and (dates[i - 1], f) in by_key and by_key[(dates[i - 1], f)].p50 is not None and r.p50 is not None:
+            assert r.p50_change == r.p50 - by_key[(dates[i - 1], f)].p50
