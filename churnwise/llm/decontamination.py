@@ -14,12 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.filters import BitTable, bit_table
 from churnwise.llm.storage import saved
 from churnwise.llm.words import ALPHANUMERIC, Words, runs, text_bytes, text_groups
 
-#: Bits in the table that drops fingerprints which no item has; it always takes 2 MB.
-FILTER_BITS = 24
-
 
 def _fingerprints(hashes: np.ndarray, owners: np.ndarray, gram: int, span: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and positions of the fingerprints of all spans that lie in one text."""
@@ -47,7 +45,7 @@ def _around(hashes: np.ndarray, owners: np.ndarray, at: np.ndarray, gram: int, s
     return np.where(inside, hashes[where], np.uint64(beyond))
 
 
-def _spans(texts: DataFrame, gram: int, span: int, exactly: bool, beyond: int, wanted: np.ndarray | None = None):
+def _spans(texts: DataFrame, gram: int, span: int, exactly: bool, beyond: int, wanted: BitTable | None = None):
     """One row per fingerprint: id, text_hash, gram, position and the words around it."""
     def find(batches):
         for batch in batches:
@@ -59,9 +57,8 @@ def _spans(texts: DataFrame, gram: int, span: int, exactly: bool, beyond: int, w
                     hashes, owners = hashes[kept], owners[kept]
                 grams, at = _fingerprints(hashes, owners, gram, span)
                 if wanted is not None:
-                    slot = grams >> np.uint64(64 - FILTER_BITS)
-                    hit = wanted[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8) & 1
-                    grams, at = grams[hit > 0], at[hit > 0]
+                    hit = wanted.may_hold(grams)
+                    grams, at = grams[hit], at[hit]
                 rows = pa.array(owners[at])
                 first = words.bounds[owners[at]] if not exactly else at
                 around = _around(hashes, owners, at, gram, span, beyond)
@@ -74,17 +71,6 @@ def _spans(texts: DataFrame, gram: int, span: int, exactly: bool, beyond: int, w
     return texts.mapInArrow(find, f"id {kind}, text_hash long, gram long, position long, around binary")
 
 
-def _filter(grams: DataFrame) -> np.ndarray:
-    """A bit table of the grams' leading bits. Spark builds it, and its size is fixed."""
-    slot = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
-    rows = (grams.select(F.shiftright(slot, 3).alias("byte"), (slot.bitwiseAND(7)).alias("bit"))
-            .groupBy("byte").agg(F.bit_or(F.expr("shiftleft(1, cast(bit as int))")).alias("bits")).collect())
-    table = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for row in rows:
-        table[row["byte"]] = row["bits"]
-    return table
-
-
 def _extend(matches: DataFrame, gram: int, span: int) -> DataFrame:
     """Keep matches that extend to `span` words; give where the shared words start and how many there are."""
     def compare(batches):
@@ -126,7 +112,7 @@ def shared_spans(docs: DataFrame, items: DataFrame, span: int = 10, gram: int =
         size = min(gram, length)
         marks = _spans(targets, size, length, length < span, beyond=1).select(
             "gram", F.col("id").alias("item_id"), F.col("around").alias("item_around")).distinct()
-        ours = _spans(texts, size, length, False, beyond=2, wanted=_filter(marks))
+        ours = _spans(texts, size, length, False, beyond=2, wanted=bit_table(marks, "gram"))
         spans = _extend(ours.join(marks, "gram"), size, length)
         found = spans if found is None else found.unionByName(spans)
     return found
