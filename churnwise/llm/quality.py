@@ -20,6 +20,8 @@ from churnwise.llm.words import SPACE_SEPARATED, Words, changes, mix, order_by,
 BUCKETS = 1 << 16
 #: Lengths of character n-grams.
 CHARACTERS = (2, 4)
+#: The word pair "same word again", whichever word it is.
+SAID_TWICE = np.uint64(0x9D8A5C3B7E6F1024)
 
 
 @dataclass
@@ -38,6 +40,10 @@ def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     letters = mix(codes.astype(np.uint64) + np.uint64(1))
     owner = np.repeat(np.arange(len(texts)), [len(t or "") for t in texts])
     owners, hashes = [words.owners], [words.hashes]
+    again = hashes[0][1:] == hashes[0][:-1]
+    again &= owners[0][1:] == owners[0][:-1]
+    owners.append(owners[0][1:][again])
+    hashes.append(np.full(again.sum(), SAID_TWICE))
     for size in CHARACTERS:
         grams = runs(letters, size)
         same = owner[: len(grams)] == owner[size - 1:][: len(grams)]
