@@ -26,7 +26,7 @@ TREES = 16
 #: Numbers of leading values by which regions are formed, one after another.
 DEPTHS = (4, 6, 8)
 #: A region with so many sets is small: all are compared with each other.
-SMALL_REGION = 32
+SMALL_REGION = 16
 _KEYS = mix(np.arange(1, TREES * DEPTHS[-1] + 1, dtype=np.uint64))
 
 
