@@ -36,7 +36,7 @@ class Codes:
     def bits(self, vectors: np.ndarray) -> np.ndarray:
         """Codes as 16-bit substrings, one row per vector."""
         signs = (vectors - self.centre) @ self.rotation > 0
-        return np.packbits(signs, axis=1).view(">u2").astype(np.int64)
+        return np.packbits(signs, axis=1).view(">u2").astype(np.uint16)
 
 
 _ONES = np.array([bin(k).count("1") for k in range(1 << WIDTH)], np.uint8)
@@ -55,7 +55,7 @@ def _rotation(data: np.ndarray, bits: int, random: np.random.Generator, steps: i
     return np.concatenate(parts, axis=1)[:, :bits]
 
 
-def learn_codes(vectors: np.ndarray, bits: int = 128, nearest: int = 20, recall: float = 0.97, seed: int = 5) -> Codes:
+def learn_codes(vectors: np.ndarray, bits: int = 128, nearest: int = 20, recall: float = 0.94, seed: int = 5) -> Codes:
     """Learn a code from sample vectors, and the radius that holds `recall` of their nearest neighbours.
 
     In a larger table the nearest neighbours are nearer, so that the radius holds more of them there.
@@ -110,31 +110,31 @@ def _packed(rows: DataFrame, block_rows: int, total: int, name: str) -> DataFram
 
 
 class _Index:
-    """One block: for each substring, the rows sorted by its value."""
+    """One block: for each substring, the values that occur and the rows that have them."""
 
     def __init__(self, codes: np.ndarray):
-        self.codes = codes
-        self.order = np.argsort(codes, axis=0, kind="stable")
-        values = np.arange((1 << WIDTH) + 1)
-        self.edges = [np.searchsorted(codes[self.order[:, k], k], values) for k in range(codes.shape[1])]
+        self.codes = np.ascontiguousarray(codes.T)
+        self.substrings = []
+        for column in self.codes:
+            order = np.argsort(column, kind="stable")
+            values, counts = np.unique(column, return_counts=True)
+            self.substrings.append((values, counts, order))
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """All rows whose codes differ from `code` in at most `radius` bits."""
-        close, near = np.zeros(len(self.codes), bool), radius // len(code)
-        for k, value in enumerate(code):
-            # the values that few enough bits tell from the query's, as long as any row has them
-            edges, own = self.edges[k], self.codes[:, k]
-            if len(own) < 1 << WIDTH:  # fewer rows than values: test the rows' own
-                close |= _ONES[own ^ value] <= near
-            else:
-                hit = _ONES[np.arange(1 << WIDTH) ^ value] <= near
-                close[self.order[np.repeat(hit, np.diff(edges)), k]] = True
+        close, near = np.zeros(self.codes.shape[1], bool), radius // len(code)
+        for value, (values, counts, order) in zip(code, self.substrings, strict=True):
+            hit = _ONES[values ^ value] <= near
+            close[order[np.repeat(hit, counts)]] = True
         rows = np.flatnonzero(close)
-        return rows[_ONES[self.codes[rows] ^ code].sum(1) <= radius]
+        away = np.zeros(len(rows), np.uint16)
+        for value, column in zip(code, self.codes, strict=True):
+            away += _ONES[column[rows] ^ value]
+        return rows[away <= radius]
 
 
 def search(table: DataFrame, queries: DataFrame, nearest: int = 20, bits: int = 128, sample: int = 5000,
-           block_rows: int = 65_536, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+           block_rows: int = 8192, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """Each query's `nearest` rows of the table by inner product: query_id, rank, id and score.
 
     A row isn't its own neighbour. Ties go to the smaller id. Vectors that are null, zero or hold
