@@ -18,7 +18,7 @@ import hashlib
 import json
 import re
 import uuid
-from bisect import bisect_right
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import lru_cache
 from urllib.parse import urlsplit
@@ -198,11 +198,11 @@ def _block(folder: str, name: str, offset: int, length: int) -> list[list]:
 
 def _captures_of(index: CaptureIndex, prefix: str):
     """Index lines whose key starts with `prefix`, in order."""
-    for k in range(max(0, bisect_right(index.firsts, prefix) - 1), len(index.files)):
+    for k in range(max(0, bisect_left(index.firsts, prefix) - 1), len(index.files)):
         if index.firsts[k] > prefix and not index.firsts[k].startswith(prefix):
             return
         firsts, blocks = _directory(index.folder, index.files[k])
-        for b in range(max(0, bisect_right(firsts, prefix) - 1), len(blocks)):
+        for b in range(max(0, bisect_left(firsts, prefix) - 1), len(blocks)):
             if firsts[b] > prefix and not firsts[b].startswith(prefix):
                 return
             for line in _block(index.folder, index.files[k], *blocks[b]):

@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 MAX_LETTERS = 3
 _BITS = 21
 #: Bytes of text whose n-grams are sorted at once.
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 19
 
 
 @lru_cache(maxsize=1)
@@ -136,9 +136,9 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text_column: str
 
     def predict(batches):
         for batch in batches:
-            for part in text_groups(batch, "_text", PART_BYTES):
+            for part in text_groups(batch, text_column, PART_BYTES):
                 languages, scores = np.full(len(part), -1), np.zeros(len(part))
-                owners, grams, _ = _ngrams(part.column("_text").to_pylist())
+                owners, grams, _ = _ngrams(part.column(text_column).to_pylist())
                 if len(grams) and names:
                     first = changes(owners)
                     place = np.arange(len(grams)) - np.repeat(first, np.diff(np.append(first, len(grams))))
@@ -155,13 +155,12 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text_column: str
                     most = profile_size * np.diff(np.append(first, len(owners)))
                     scores[rows] = 1 - total[best, np.arange(len(rows))] / most
                 found = [names[k] if k >= 0 else UNDETERMINED for k in languages]
-                yield pa.record_batch([*part.columns[:-1], pa.array(found, pa.string()), pa.array(scores)],
-                                      names=[*part.schema.names[:-1], "lang_pred", "score"])
+                yield pa.record_batch([*part.columns, pa.array(found, pa.string()), pa.array(scores)],
+                                      names=[*part.schema.names, "lang_pred", "score"])
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    rows = docs.select(*kept, F.col(text_column).alias("_text"))
     schema = docs.select(*kept).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
-    return rows.mapInArrow(predict, schema)
+    return docs.select(*kept).mapInArrow(predict, schema)
 
 
 def id_remainder(id_column: str, divisor: int) -> Column:

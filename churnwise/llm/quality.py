@@ -54,7 +54,7 @@ def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _sample_features(batches):
     for batch in batches:
-        for part in text_groups(batch, "text", 1 << 20):
+        for part in text_groups(batch, "text", 1 << 19):
             owners, buckets = _features(part.column("text"))
             order = order_by(owners, buckets)
             owners, buckets = owners[order], buckets[order]
@@ -126,13 +126,13 @@ def score(docs: DataFrame, model: Classifier, text_column: str = "text") -> Data
     def predict(batches):
         weights, bias = shared.value.weights, shared.value.bias
         for batch in batches:
-            for part in text_groups(batch, "_text", 1 << 20):
-                owners, buckets = _features(part.column("_text"))
+            for part in text_groups(batch, text_column, 1 << 19):
+                owners, buckets = _features(part.column(text_column))
                 total = np.bincount(owners, weights[buckets], len(part))
                 odds = total / np.maximum(np.bincount(owners, minlength=len(part)), 1) + bias
-                yield pa.record_batch([*part.columns[:-1], pa.array(1 / (1 + np.exp(-np.clip(odds, -500, 500))))],
-                                      names=[*part.schema.names[:-1], "score"])
+                yield pa.record_batch([*part.columns, pa.array(1 / (1 + np.exp(-np.clip(odds, -500, 500))))],
+                                      names=[*part.schema.names, "score"])
 
     kept = [c for c in docs.columns if c != "score"]
-    return docs.select(*kept, F.col(text_column).alias("_text")).mapInArrow(
+    return docs.select(*kept).mapInArrow(
         predict, docs.select(*kept).withColumn("score", F.lit(0.0)).schema)

@@ -23,7 +23,7 @@ from churnwise.llm.words import SPACE_SEPARATED, Words, changes, mix, order_by,
 #: Documents without an id come after all others.
 NO_ID = np.iinfo(np.int64).max
 #: Text per bucket, before neighbouring windows' common words are added.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 3 << 20
 _SECOND = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -185,21 +185,22 @@ def remove_repeats(docs: DataFrame, size: int = 13, part: int = 4, keep_layout:
     same id don't shorten each other. A row without an id counts as later than all that have one.
     """
     kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    rows = docs.select(F.struct(*kept).alias("row"), F.col(id_column).cast("long").alias("id"),
+    others = [F.col(c) for c in kept if c != text_column]
+    rows = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), F.col(id_column).cast("long").alias("id"),
                        F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
     spans = saved(repeated_spans(rows.select("id", "text_hash", "text"), size, part), "repeats")
     touched = bit_table(spans.select(F.xxhash64("id", "text_hash").alias("hash")).distinct(), "hash")
 
     keyed = rows.withColumn("key", F.xxhash64("id", "text_hash"))
-    clean = keyed.mapInArrow(_select(touched, False), keyed.schema).drop("key").withColumn(
-        "spans", F.lit(None).cast("array<struct<start:int,n:int>>"))
+    out = rows.select("row", "text").withColumns(
+        {"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
+    shorten, untouched = _shorten(keep_layout), _select(touched, False)
+    clean = keyed.mapInArrow(lambda batches: shorten(untouched(batches)), out)
     by_text = spans.groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.collect_list(F.struct("start", "n")).alias("spans"))
     maybe = keyed.mapInArrow(_select(touched, True), keyed.schema).drop("key")
     cut = maybe.join(by_text, on=F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), how="left")
-    both = clean.unionByName(cut.drop("_id", "_hash")).select("row", "text", "spans")
-    done = both.mapInArrow(_shorten(keep_layout), both.drop("spans").withColumns(
-        {"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema)
+    done = clean.union(cut.select("row", "text", "spans").mapInArrow(shorten, out))
     return done.select(*[F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in kept],
                        "n_words", "n_removed")
 
@@ -220,12 +221,13 @@ def _shorten(keep_layout: bool):
                 data, offsets = text_bytes(part.column("text"))
                 words = Words(data, offsets, SPACE_SEPARATED, lower=False)
                 gone = np.zeros(len(words) + 1, np.int64)
-                spans = part.column("spans")
-                lists = spans.value_lengths().fill_null(0).to_numpy()
-                flat = spans.flatten()
-                start = flat.field("start").to_numpy() + np.repeat(words.bounds[:-1], lists)
-                np.add.at(gone, start, 1)
-                np.add.at(gone, start + flat.field("n").to_numpy(), -1)
+                if "spans" in part.schema.names:
+                    spans = part.column("spans")
+                    lists = spans.value_lengths().fill_null(0).to_numpy()
+                    flat = spans.flatten()
+                    start = flat.field("start").to_numpy() + np.repeat(words.bounds[:-1], lists)
+                    np.add.at(gone, start, 1)
+                    np.add.at(gone, start + flat.field("n").to_numpy(), -1)
                 gone = np.cumsum(gone)[:-1] > 0
                 removed = np.bincount(words.owners, gone, len(part)).astype(np.int64)
                 raw, texts = data.tobytes(), []

@@ -18,7 +18,7 @@ import pyarrow as pa
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 2**64)
 #: Bytes of text handled at once, so that temporary arrays stay small.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 #: Bytes hashed at once, so that they stay in the processor's cache.
 HASH_BYTES = 1 << 17
 
