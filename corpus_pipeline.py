@@ -16,9 +16,10 @@ from churnwise.sources.tables import table_path
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: null texts and those without a letter."""
-    found = language.identify(docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("of_row")),
-                              language.learn_profiles(docs), text_column="of_row")
-    return found.filter(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    found = language.identify(docs.select(others, "text"), language.learn_profiles(docs))
+    return found.filter(F.col("lang_pred") != language.UNDETERMINED).select(
+        *[F.col(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
