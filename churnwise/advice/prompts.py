@@ -2,7 +2,8 @@
 
 Templates are plain text with {placeholders}. A customer prompt may use
 {factors} (one line per top factor: display name and importance to three
-decimals) and {<feature>} for each of the customer's unscaled values; a cohort
+decimals), {values} (one line per feature of the model: display name and the
+customer's unscaled value) and {<feature>} for a single value; a cohort
 prompt may use {factors} (one raw column name per line). Values print as
 Spark's text form of a double ('70.0', '1.0E7'), which reads back as the same
 number; a missing value prints as N/A.
@@ -17,22 +18,20 @@ from pyspark.sql import functions as F
 
 from churnwise.profiles import DISPLAY_NAMES, LIFETIME_FEATURES
 
-CUSTOMER_TEMPLATE = """You advise an online retailer on keeping customers. Our churn model marks this customer as likely to stop ordering. The factors that weigh most in the model are:
+CUSTOMER_TEMPLATE = """An online shop is about to lose one of its buyers, says its churn model.
+
+The model goes by these signals above all, strongest first:
 {factors}
 
-What we know about the customer:
-- Days since last order: {days_since_last_order}
-- Average weekly order count: {avg_order_count_weekly}
-- Average monthly order count: {avg_order_count_monthly}
-- Average weekly order total: {avg_order_total_weekly}
-- Average monthly order total: {avg_order_total_monthly}
+This buyer's figures:
+{values}
 
-Suggest 3-4 specific retention actions: what to do in the next 24-48 hours, what to do over the next 1-2 weeks, and what to change for the long term. Tie each action to the factors above and keep it short."""
+Propose 3-4 actions that could win the buyer back. Say what to start within 24-48 hours, what to do over the next 1-2 weeks, and what will pay off in the long term."""
 
-COHORT_TEMPLATE = """You advise an online retailer on keeping customers. Across the customers our weekly churn model flags, these behaviours weigh most:
+COHORT_TEMPLATE = """An online shop expects to lose a group of its buyers. The main factors behind their churn risk, strongest first:
 {factors}
 
-Suggest 3-4 strategies to reduce churn that cover proactive customer engagement, targeted retention campaigns, product or service improvements, and the customer experience. Make each strategy specific to these behaviours."""
+Write 3-4 strategies against churn for the group as a whole. Between them they should use customer engagement, targeted retention campaigns, product or service improvements, and customer experience."""
 
 _PLACEHOLDER = re.compile(r"\{([A-Za-z0-9_]+)\}")
 
@@ -64,7 +63,8 @@ def customer_prompt(top, features=LIFETIME_FEATURES, template: str = CUSTOMER_TE
     """Prompt column for one customer: model-level top factors (a list of
     (feature, importance), most important first) plus the row's own values."""
     factors = factor_lines([(DISPLAY_NAMES.get(f, f), v) for f, v in top])
-    values = {"factors": factors, **{f: value_text(F.col(f)) for f in features}}
+    lines = F.concat_ws("\n", *[F.concat(F.lit(f"{DISPLAY_NAMES.get(f, f)}: "), value_text(F.col(f))) for f in features])
+    values = {"factors": factors, "values": lines, **{f: value_text(F.col(f)) for f in features}}
     return render(template, values)
 
 

@@ -6,8 +6,7 @@ customer-week table, stored partitioned by week_end_date: only the week
 partitions a load touches are read and rewritten (dynamic partition
 overwrite). The merge keeps, per customer-week, the valid row with the
 greatest loaded_at, so replaying a load or merging loads in another grouping
-gives the same table. Each merged load is recorded in a commit log next to
-the table; a restart skips loads already recorded.
+gives the same table.
 """
 
 from __future__ import annotations
@@ -36,31 +35,15 @@ def ingest_summary(spark: SparkSession, summary: DataFrame, clean_path: str, rej
     overwrite_table(val.summary_rejects(checked), rejects_path)
 
 
-def is_committed(spark: SparkSession, table_path: str, load_id: str) -> bool:
-    """True when the commit log next to the table records `load_id`."""
-    log = table_path.rstrip("/") + "/_loads"
-    if not table_exists(spark, log):
-        return False
-    return not spark.read.parquet(log).where(F.col("load_id") == load_id).isEmpty()
-
-
-def _record_load(spark: SparkSession, table_path: str, load_id: str) -> None:
-    log = table_path.rstrip("/") + "/_loads"
-    (spark.createDataFrame([(load_id,)], "load_id string")
-     .write.mode("append").parquet(log))
-
-
 def merge_weekly_load(spark: SparkSession, load: DataFrame, table_path: str, rejects_path: str,
-                      load_id: str, skip_committed: bool = True) -> bool:
-    """Merge one load into the current weekly table. Returns False when the
-    load was already committed and is skipped.
+                      load_id: str) -> None:
+    """Merge one load into the current weekly table.
 
-    Invalid rows are written to the quarantine under the load's id, replacing
+    Merging a load again changes nothing, so every load is merged in full,
+    whatever its id. Invalid rows are written to the quarantine under the load's id, replacing
     any earlier attempt of the same load, so a retried load never duplicates
     them.
     """
-    if skip_committed and is_committed(spark, table_path, load_id):
-        return False
     checkpoint_root(spark)
     # A load is read several times below; it must be a deterministic source
     # (files, or a streaming micro-batch, which Spark can re-read exactly).
@@ -83,25 +66,16 @@ def merge_weekly_load(spark: SparkSession, load: DataFrame, table_path: str, rej
         if reads_table:
             # Materialise before overwriting the partitions the merge read from.
             merged = merged.checkpoint()
-        _write_by_week(spark, merged, table_path, len(weeks))
-    _record_load(spark, table_path, load_id)
-    return True
+        _write_by_week(merged, table_path)
 
 
-def _write_by_week(spark: SparkSession, rows: DataFrame, table_path: str, weeks: int) -> None:
+def _write_by_week(rows: DataFrame, table_path: str) -> None:
     """Overwrite the touched week partitions with `rows`.
 
-    Rows are hash-partitioned on (week_end_date, customer bucket). When the
-    session's shuffle width exceeds the number of weeks, each week is split
-    into width // weeks buckets, so a busy week is written by several tasks
-    and each task writes about one week's slice. Otherwise each task writes a
-    few whole weeks. Either way no task writes a file for every week.
+    Rows are rebalanced by week: adaptive execution gives a busy week to
+    several tasks and several quiet weeks to one, by their bytes.
     """
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(1, width // max(1, weeks))
-    tasks = weeks * buckets if buckets > 1 else width
-    bucket = F.pmod(F.xxhash64("company_id", "customer_id"), F.lit(buckets))
-    (rows.repartition(tasks, F.col("week_end_date"), bucket)
+    (rows.hint("rebalance", "week_end_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("week_end_date").parquet(table_path))
 

@@ -75,7 +75,7 @@ SELECT * FROM (SELECT *, {_WEEKLY_REASON_SQL} AS reason FROM customer_tx_weekly)
 def _upsert(spark: SparkSession, data_dir: str) -> str:
     table = output_path(spark, data_dir, "weekly_current")
     rejects = output_path(spark, data_dir, "weekly_quarantine")
-    # The whole table is one load; replays of the same load id are skipped.
+    # The whole table is one load, whose quarantine is replaced each time.
     ingest.merge_weekly_load(spark, tables.weekly(spark, data_dir), table, rejects, load_id="full")
     return table
 

@@ -105,6 +105,12 @@ def report_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, advi
     return summary
 
 
+def cohort_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one advice request about all predicted churners, with the weekly model's two top factors."""
+    names = _factors(trained(spark, data_dir, "weekly").model)
+    return spark.createDataFrame([(names, prompts.cohort_prompt(names))], "top_factors array<string>, prompt string")
+
+
 # ---- fixed-rule scorer over trailing totals -------------------------------
 
 def _rule_scored(spark, data_dir) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from churnwise.functions.numbers import parse_decimal
 from churnwise.profiles import LIFETIME_FEATURES
 
-_CORRUPT = "_corrupt_record"
+_END = "_end"
 
 
 def _payload_schema(features) -> str:
-    return ", ".join(f"`{f}` string" for f in features) + f", {_CORRUPT} string"
+    return "array<struct<" + ", ".join(f"`{f}`: string" for f in [*features, _END]) + ">>"
 
 
 def earliest_per_request(requests: DataFrame) -> DataFrame:
@@ -37,11 +37,14 @@ def parse_requests(requests: DataFrame, features=LIFETIME_FEATURES) -> DataFrame
     JSON values are read as text (Spark keeps a number's text for a string
     field), then parsed with the same strict grammar as uploaded cells.
     """
-    parsed = F.from_json("payload", _payload_schema(features),
-                         {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE",
-                          "columnNameOfCorruptRecord": _CORRUPT})
-    staged = requests.withColumn("_j", parsed)
-    is_object = F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
+    # The parser stops at the end of the first value. In a list that ends with a
+    # mark, a payload must be exactly one whole value for the mark to come second.
+    listed = F.concat(F.lit("["), "payload", F.lit(f',{{"{_END}":"1"}}]'))
+    parsed = F.from_json(listed, _payload_schema(features),
+                         {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
+    staged = requests.withColumn("_l", parsed).withColumn("_j", F.get("_l", F.lit(0)))
+    is_object = F.coalesce((F.size("_l") == 2) & F.col("_j").isNotNull()
+                           & (F.get("_l", F.lit(1))[_END] == "1"), F.lit(False))
     values = [F.when(is_object, parse_decimal(F.col(f"_j.`{f}`"))).alias(f) for f in features]
     out = staged.select("request_id", "received_at", "channel", *values, is_object.alias("_object"))
     problems = F.array_compact(F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in features]))

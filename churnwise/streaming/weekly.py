@@ -9,6 +9,7 @@ from churnwise.operators import features as feat
 from churnwise.operators.validation import latest_versions
 from churnwise.plans.ingest import merge_weekly_load
 from churnwise.profiles import DEFAULT_AS_OF
+from churnwise.sources.store import dataset_tag
 from churnwise.sources.tables import WEEKLY_SCHEMA
 
 KEYS = ["company_id", "customer_id"]
@@ -31,18 +32,23 @@ def weekly_stream(spark: SparkSession, source_path: str, max_files_per_trigger:
     return reader.parquet(source_path)
 
 
+def batch_load_id(checkpoint_path: str, batch_id: int) -> str:
+    """Name of one micro-batch of the stream that keeps its progress in `checkpoint_path`."""
+    return f"{dataset_tag(checkpoint_path)}-{batch_id:012d}"
+
+
 def run_weekly_ingest(spark: SparkSession, source_path: str, table_path: str, rejects_path: str,
                       checkpoint_path: str, max_files_per_trigger: int | None = None,
                       available_now: bool = True):
     """Merge every arriving micro-batch into the current customer-week table.
 
     Each micro-batch is one load: invalid rows go to the quarantine under the
-    batch's id and valid rows are merged (latest loaded_at wins). The merge
-    records the batch id, so a batch replayed after a restart is skipped, and
-    re-applying it would not change the table anyway.
+    batch's id and valid rows are merged (latest loaded_at wins). A batch
+    replayed after a restart leaves both as they are. Batch ids hold the
+    stream's checkpoint folder, so several streams can feed one table.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_weekly_load(spark, batch, table_path, rejects_path, load_id=f"batch-{batch_id:012d}")
+        merge_weekly_load(spark, batch, table_path, rejects_path, load_id=batch_load_id(checkpoint_path, batch_id))
 
     writer = (weekly_stream(spark, source_path, max_files_per_trigger).writeStream
               .foreachBatch(merge).option("checkpointLocation", checkpoint_path))

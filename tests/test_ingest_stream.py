@@ -51,8 +51,7 @@ def test_merge_is_independent_of_load_grouping_and_replay(spark, tmp_path):
     for i, part in enumerate(order):
         ingest.merge_weekly_load(spark, _df(spark, part), many, many + "_q", f"load-{i}")
     assert _rows(ingest.read_current_weekly(spark, many)) == expected
-    assert not ingest.merge_weekly_load(spark, _df(spark, order[0]), many, many + "_q", "load-0")
-    ingest.merge_weekly_load(spark, _df(spark, order[0]), many, many + "_q", "load-0", skip_committed=False)
+    ingest.merge_weekly_load(spark, _df(spark, order[0]), many, many + "_q", "load-0")
     assert _rows(ingest.read_current_weekly(spark, many)) == expected
     rejects = spark.read.parquet(many + "_q")
     assert sorted(r.reason for r in rejects.collect()) == ["bad_count", "not_sunday", "null_total"]
@@ -146,12 +145,26 @@ def test_latest_versions_keeps_wide_decimals_exact(spark):
 
 def test_stream_replay_after_a_stop_inside_a_batch(spark, tmp_path):
     # A stop after the merge but before the stream recorded the batch: the
-    # restarted stream replays batch 0, which the merge log already holds.
+    # restarted stream replays batch 0, which is in the table already.
     src = str(tmp_path / "src")
     table, rejects, ckpt = str(tmp_path / "cur"), str(tmp_path / "q"), str(tmp_path / "ckpt")
     _df(spark, ROWS).coalesce(1).write.mode("append").parquet(src)
-    ingest.merge_weekly_load(spark, _df(spark, ROWS), table, rejects, load_id="batch-000000000000")
+    ingest.merge_weekly_load(spark, _df(spark, ROWS), table, rejects, load_id=sweek.batch_load_id(ckpt, 0))
     before = _rows(ingest.read_current_weekly(spark, table))
     sweek.run_weekly_ingest(spark, src, table, rejects, ckpt)
     assert _rows(ingest.read_current_weekly(spark, table)) == before
     assert spark.read.parquet(rejects).count() == 3
+
+
+def test_second_stream_and_second_load_add_their_rows(spark, tmp_path):
+    table, rejects = str(tmp_path / "cur"), str(tmp_path / "q")
+    for k, rows in enumerate((ROWS[:5], ROWS[5:])):
+        src = str(tmp_path / f"src{k}")
+        _df(spark, rows).coalesce(1).write.parquet(src)
+        sweek.run_weekly_ingest(spark, src, table, rejects, str(tmp_path / f"ckpt{k}"))
+    expected = _rows(val.latest_versions(val.weekly_valid(_df(spark, ROWS))))
+    assert _rows(ingest.read_current_weekly(spark, table)) == expected
+    other = str(tmp_path / "other")
+    for rows in (ROWS[:5], ROWS):
+        ingest.merge_weekly_load(spark, _df(spark, rows), other, rejects, load_id="full")
+    assert _rows(ingest.read_current_weekly(spark, other)) == expected

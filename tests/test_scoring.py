@@ -64,6 +64,10 @@ def test_request_parse_cases(spark):
         13: ("", None, ["payload"]),
         14: ("{}", None, F5),
         15: ('{"days_since_last_order": Infinity, ' + good + '}', None, ["days_since_last_order"]),
+        16: ("{'days_since_last_order': 70}", None, ["payload"]),
+        17: ('{"days_since_last_order": 70, ' + good + '} trailing', None, ["payload"]),
+        18: ('{"days_since_last_order": 70, ' + good + '}{"a": 1}', None, ["payload"]),
+        19: ('{"days_since_last_order": 70, ' + good + '}, {"a": 1}', None, ["payload"]),
     }
     out = {r.request_id: r for r in req.parse_requests(_payloads(spark, [c[0] for c in cases.values()])).collect()}
     for i, (_p, days, errors) in cases.items():
@@ -223,3 +227,10 @@ def test_weekly_feature_drift_values_are_near_their_rank(spark, sf_small):
         i = dates.index(d)
         if i > 0 and (dates[i - 1], f) in by_key and by_key[(dates[i - 1], f)].p50 is not None and r.p50 is not None:
             assert r.p50_change == r.p50 - by_key[(dates[i - 1], f)].p50
+
+
+def test_cohort_prompt_names_the_factors_in_order():
+    from churnwise.advice.prompts import cohort_prompt
+    text = cohort_prompt(["last12weeks_order_total", "last12weeks_order_count"])
+    assert 0 < text.index("last12weeks_order_total") < text.index("last12weeks_order_count")
+    assert cohort_prompt(["b", "a"]) == cohort_prompt(["b", "a"]) != cohort_prompt(["a", "b"])
