@@ -34,7 +34,7 @@ END_OF_TEXT = "<|endoftext|>"
 #: always starts there, so the parts can be encoded on their own.
 _WORD_GAP = re.compile(r" (?<=\S )(?=\S)")
 #: Words whose ids a task remembers.
-_REMEMBERED = 200_000
+_REMEMBERED = 120_000
 
 
 class _Encoder(dict):

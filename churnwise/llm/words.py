@@ -139,6 +139,7 @@ def text_groups(batch: pa.RecordBatch, text: str, size: int = BLOCK_BYTES) -> It
         until = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         yield batch.slice(at, until - at)
         at = until
+    pa.default_memory_pool().release_unused()  # workers live on after their tasks
 
 
 def order_by(*keys: np.ndarray) -> np.ndarray:
