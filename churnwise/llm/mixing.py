@@ -29,7 +29,7 @@ SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
 END = b"\n"
 #: Of the corpus's words, so many of the most frequent are looked up in memory, others by a join.
-FREQUENT = 1 << 19
+FREQUENT = 1 << 18
 _PRIOR = 0.3
 _STEPS = 33
 
@@ -217,10 +217,12 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, id_column: str = "do
             yield pa.record_batch([*batch.columns, pa.array(chances)], names=["word", "n", "chance"])
 
     top = saved(counts.orderBy(F.desc("n"), "word").limit(FREQUENT), "frequent").repartition("word").mapInArrow(
-        rate, "word binary, n long, chance double").toPandas()
-    frequent = {bytes(word): k for k, word in enumerate(top["word"])}
-    shared = spark.sparkContext.broadcast((frequent, np.append(top["n"].to_numpy(np.int64), 0), top["chance"].to_numpy(float)))
-    del top, frequent
+        rate, "word binary, n long, chance double").filter(F.col("word") != F.lit(END)).toArrow()
+    ends = counts.filter(F.col("word") == F.lit(END)).agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
+    # words hold no white space, so one string takes them all; a last entry stands for words that aren't there
+    shared = spark.sparkContext.broadcast((b" ".join(top.column("word").to_pylist()), np.array([*top.column("n").to_pylist(), ends, 0]),
+                                           np.array([*top.column("chance").to_pylist(), model.log10([END])[0], 0.0])))
+    del top
     everything = distinct <= FREQUENT
     kind = "id long, text_hash long, n_tokens long, n_known long, base double, score double, bytes long, rare array<struct<word:binary,n:long>>"
     schema = pa.schema([("id", pa.int64()), ("text_hash", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
@@ -228,7 +230,8 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, id_column: str = "do
                         ("rare", pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))])
 
     def measure(batches):
-        frequent, times_seen, chance = shared.value
+        known_words, times_seen, chance = shared.value
+        frequent = {word: k for k, word in enumerate([*known_words.split(), END])}
         for batch in batches:
             for part in text_groups(batch, "text"):
                 number: dict[bytes, int] = {}
