@@ -7,20 +7,23 @@ partitions a load touches are read and rewritten (dynamic partition
 overwrite). The merge keeps, per customer-week, the valid row with the
 greatest loaded_at, so replaying a load or merging loads in another grouping
 gives the same table.
+
+Merged weeks are first written whole to a side table and copied into the
+current table from there. A merge that stops while it replaces partitions
+leaves the side table behind, and the next merge copies it again before it
+reads the current table, so no earlier load's rows are lost.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnwise.operators import validation as val
 from churnwise.session import checkpoint_root
 from churnwise.sources.store import overwrite_table, table_exists
-
-# Upper bound on distinct week-end dates one load may touch (one per calendar
-# day over three centuries); checked before the list reaches the driver.
-MAX_WEEKS_PER_LOAD = 100_000
+from churnwise.sources.tables import WEEKLY_SCHEMA
 
 
 def ingest_summary(spark: SparkSession, summary: DataFrame, clean_path: str, rejects_path: str) -> None:
@@ -37,14 +40,13 @@ def ingest_summary(spark: SparkSession, summary: DataFrame, clean_path: str, rej
 
 def merge_weekly_load(spark: SparkSession, load: DataFrame, table_path: str, rejects_path: str,
                       load_id: str) -> None:
-    """Merge one load into the current weekly table.
+    """Merge one load into the current weekly table; one merge at a time per table.
 
     Merging a load again changes nothing, so every load is merged in full,
     whatever its id. Invalid rows are written to the quarantine under the load's id, replacing
     any earlier attempt of the same load, so a retried load never duplicates
     them.
     """
-    checkpoint_root(spark)
     # A load is read several times below; it must be a deterministic source
     # (files, or a streaming micro-batch, which Spark can re-read exactly).
     load = load.select(*val.WEEKLY_COLUMNS)
@@ -52,21 +54,39 @@ def merge_weekly_load(spark: SparkSession, load: DataFrame, table_path: str, rej
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_id").parquet(rejects_path))
     valid = val.weekly_valid(load)
-    weeks = [r[0] for r in valid.select("week_end_date").distinct().limit(MAX_WEEKS_PER_LOAD + 1).collect()]
-    if len(weeks) > MAX_WEEKS_PER_LOAD:
-        raise ValueError("a weekly load touches too many week-end dates")
-    if weeks:
-        rows = valid
-        reads_table = table_exists(spark, table_path)
-        if reads_table:
-            current = (spark.read.schema(_stored_schema()).parquet(table_path)
-                       .where(F.col("week_end_date").isin(weeks)).select(*val.WEEKLY_COLUMNS))
-            rows = rows.unionByName(current)
-        merged = val.latest_versions(rows)
-        if reads_table:
-            # Materialise before overwriting the partitions the merge read from.
-            merged = merged.checkpoint()
-        _write_by_week(merged, table_path)
+    merged_path = _merged_path(table_path)
+    _finish_stopped_merge(spark, table_path, merged_path)
+    if not table_exists(spark, table_path):
+        _write_by_week(val.latest_versions(valid), table_path)
+        return
+    # One row per calendar date at most, so the list of weeks is small enough to broadcast,
+    # and Spark prunes the other week partitions with it. Valid week ends are Sundays.
+    weeks = valid.where(F.dayofweek("week_end_date") == 1).select("week_end_date").distinct()
+    touched = read_current_weekly(spark, table_path).join(F.broadcast(weeks), "week_end_date", "left_semi")
+    overwrite_table(val.latest_versions(valid.unionByName(touched)), merged_path)
+    _publish(spark, merged_path, table_path)
+
+
+def _merged_path(table_path: str) -> str:
+    return table_path.rstrip("/") + "_merged"
+
+
+def _publish(spark: SparkSession, merged_path: str, table_path: str) -> None:
+    """Replace the weeks found in the side table, then empty it to mark them as done."""
+    merged = spark.read.schema(WEEKLY_SCHEMA).parquet(merged_path)
+    _write_by_week(merged, table_path)
+    overwrite_table(spark.createDataFrame([], WEEKLY_SCHEMA), merged_path)
+
+
+def _finish_stopped_merge(spark: SparkSession, table_path: str, merged_path: str) -> None:
+    """Publish what an earlier merge wrote in full but may not have copied in full.
+
+    Without Spark's success mark the side table is incomplete; the current
+    table was then not touched yet.
+    """
+    if (table_exists(spark, f"{merged_path}/_SUCCESS")
+            and not spark.read.schema(WEEKLY_SCHEMA).parquet(merged_path).isEmpty()):
+        _publish(spark, merged_path, table_path)
 
 
 def _write_by_week(rows: DataFrame, table_path: str) -> None:
@@ -81,8 +101,6 @@ def _write_by_week(rows: DataFrame, table_path: str) -> None:
 
 
 def _stored_schema():
-    from churnwise.sources.tables import WEEKLY_SCHEMA
-    from pyspark.sql import types as T
     fields = [f for f in WEEKLY_SCHEMA.fields if f.name != "week_end_date"]
     return T.StructType(fields + [T.StructField("week_end_date", T.DateType())])
 

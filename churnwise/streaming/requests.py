@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from churnwise.session import checkpoint_root
-from churnwise.sources.requests import parse_requests
+from churnwise.sources.requests import earliest_per_request, parse_requests
 from churnwise.sources.tables import REQUEST_SCHEMA
 from churnwise.streaming.weekly import _run
 
@@ -16,44 +15,21 @@ OUTPUT_COLUMNS = ["request_id", "received_at", "days_since_last_order", "avg_ord
                   "errors", "churn_prediction"]
 
 
-def _first_arrival(key, batches, state):
-    """Emit a request id's earliest row the first time the id is seen; later
-    arrivals of a seen id emit nothing. The flag lives in the state store."""
-    import pandas as pd
-
-    frames = list(batches)
-    if state.exists:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    state.update((True,))
-    yield rows.loc[[rows["received_at"].idxmin()]]
-
-
-def first_arrivals(requests: DataFrame) -> DataFrame:
-    """Each request id once, from its earliest arrival within the micro-batch
-    that first contains it; the set of seen ids is kept in the streaming state
-    store (partitioned by id), so repeats are dropped across micro-batches and
-    restarts without reading earlier output."""
-    return requests.groupBy("request_id").applyInPandasWithState(
-        _first_arrival, outputStructType=REQUEST_SCHEMA, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-
-
 def run_request_scoring(spark: SparkSession, source_path: str, output_path: str, checkpoint_path: str,
                         model, max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Parse and score each new request id once.
+    """Parse and score each request id's earliest arrival.
 
-    New ids pass the state-store filter, are parsed, and the valid ones are
-    scored; each micro-batch's rows are written into the output under the
-    batch id, replacing that partition if the batch is replayed after a
-    restart (the state store is restored to the same version, so a replay
-    emits the same ids).
+    A streaming aggregation keeps the earliest arrival per id in the state
+    store, across micro-batches and restarts. Each micro-batch emits the ids
+    that it holds, and their rows are written under the batch id, replacing
+    that partition if the batch is replayed. An earlier arrival that comes
+    late thus replaces the row; `scored_requests` reads the newest per id.
     """
     checkpoint_root(spark)
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fresh = first_arrivals(reader.parquet(source_path))
+    earliest = earliest_per_request(reader.parquet(source_path))
 
     def score(batch: DataFrame, batch_id: int) -> None:
         # A request with a problem has a NULL feature, so the model gives it
@@ -63,10 +39,12 @@ def run_request_scoring(spark: SparkSession, source_path: str, output_path: str,
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(output_path))
 
-    writer = fresh.writeStream.outputMode("append").foreachBatch(score).option("checkpointLocation", checkpoint_path)
+    writer = earliest.writeStream.outputMode("update").foreachBatch(score).option("checkpointLocation", checkpoint_path)
     return _run(writer, available_now)
 
 
 def scored_requests(spark: SparkSession, output_path: str) -> DataFrame:
-    """The scored requests, one row per request id."""
-    return spark.read.parquet(output_path).select(*OUTPUT_COLUMNS)
+    """The scored requests, one row per request id: the one of its last micro-batch."""
+    rows = F.struct(*[c for c in OUTPUT_COLUMNS if c != "request_id"])
+    return (spark.read.parquet(output_path).groupBy("request_id").agg(F.max_by(rows, "batch_id").alias("_r"))
+            .select("request_id", "_r.*").select(*OUTPUT_COLUMNS))

@@ -1,7 +1,9 @@
 import datetime as dt
 import os
+import shutil
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators import validation as val
@@ -111,19 +113,23 @@ def test_request_stream_scores_each_id_once(spark, tmp_path):
     src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     p = '{"days_since_last_order": %d, "avg_order_count_weekly": 1, "avg_order_count_monthly": 1, "avg_order_total_weekly": 1, "avg_order_total_monthly": 1}'
     t = dt.datetime(2024, 12, 1)
-    first = [(1, t, "api", p % 300), (1, t + dt.timedelta(seconds=5), "api", p % 300), (2, t, "form", "[]")]
-    second = [(1, t + dt.timedelta(minutes=3), "api", p % 300), (3, t + dt.timedelta(minutes=4), "api", p % 5)]
+    first = [(1, t, "api", p % 300), (1, t + dt.timedelta(seconds=5), "api", p % 300), (2, t, "form", "[]"),
+             (4, t + dt.timedelta(hours=1), "api", p % 300)]
+    second = [(1, t + dt.timedelta(minutes=3), "api", p % 300), (3, t + dt.timedelta(minutes=4), "api", p % 5),
+              (4, t + dt.timedelta(minutes=1), "form", p % 7)]
     model = RuleModel(LIFETIME_FEATURES, "days_since_last_order > 270", [1, 0, 0, 0, 0])
     spark.createDataFrame(first, REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(src)
     sreq.run_request_scoring(spark, src, out, ckpt, model)
     spark.createDataFrame(second, REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(src)
     sreq.run_request_scoring(spark, src, out, ckpt, model)
-    got = {r.request_id: r for r in sreq.scored_requests(spark, out).collect()}
-    assert sorted(got) == [1, 2, 3]
+    rows = sreq.scored_requests(spark, out).collect()
+    got = {r.request_id: r for r in rows}
+    assert sorted(r.request_id for r in rows) == [1, 2, 3, 4]
     assert got[1].received_at == t and got[1].churn_prediction == 1
     assert list(got[2].errors) == ["payload"] and got[2].churn_prediction is None
     assert got[3].churn_prediction == 0
-    assert spark.read.parquet(out).where(F.col("request_id") == 1).count() == 1
+    # The earlier arrival of request 4 is in the later file.
+    assert got[4].received_at == t + dt.timedelta(minutes=1) and got[4].churn_prediction == 0
 
 
 def test_latest_versions_keeps_wide_decimals_exact(spark):
@@ -168,3 +174,23 @@ def test_second_stream_and_second_load_add_their_rows(spark, tmp_path):
     for rows in (ROWS[:5], ROWS):
         ingest.merge_weekly_load(spark, _df(spark, rows), other, rejects, load_id="full")
     assert _rows(ingest.read_current_weekly(spark, other)) == expected
+
+
+def test_merge_stopped_while_it_replaces_weeks_loses_nothing(spark, tmp_path, monkeypatch):
+    table, rejects = str(tmp_path / "cur"), str(tmp_path / "q")
+    ingest.merge_weekly_load(spark, _df(spark, ROWS[:5]), table, rejects, "first")
+    write = ingest._write_by_week
+
+    def stop(rows, path):
+        # Made-up stop: one touched week has lost its rows and the new ones are not there yet.
+        write(rows.where("week_end_date <> DATE '2024-12-01'"), path)
+        shutil.rmtree(os.path.join(path, "week_end_date=2024-12-01"))
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(ingest, "_write_by_week", stop)
+    with pytest.raises(RuntimeError):
+        ingest.merge_weekly_load(spark, _df(spark, ROWS[5:]), table, rejects, "second")
+    monkeypatch.setattr(ingest, "_write_by_week", write)
+    assert len(_rows(ingest.read_current_weekly(spark, table))) < 4
+    ingest.merge_weekly_load(spark, _df(spark, ROWS[5:]), table, rejects, "second")
+    assert _rows(ingest.read_current_weekly(spark, table)) == _rows(val.latest_versions(val.weekly_valid(_df(spark, ROWS))))
