@@ -12,13 +12,11 @@ company or customer never concentrates unaggregated rows in one task.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnwise.functions.dates import TRAILING_WEEKS, as_timestamp, day_diff, to_date_value, window_start
+from churnwise.functions.dates import TRAILING_WEEKS, as_timestamp, day_diff, window_start
 from churnwise.profiles import DEFAULT_AS_OF
 
 KEYS = ["company_id", "customer_id"]
@@ -154,52 +152,27 @@ def trailing_totals(weekly: DataFrame, as_of=DEFAULT_AS_OF,
     return window.groupBy(*KEYS).agg(*sum_weekly_columns(window))
 
 
-# Report dates per broadcast pairing table; each date adds 7*weeks+1 small rows.
-MAX_DATES_PER_BROADCAST = 2000
-
-
-def windowed_totals(weekly: DataFrame, report_dates, weeks: int = TRAILING_WEEKS) -> DataFrame:
-    """Trailing totals as of several report dates, computed in one aggregation.
+def windowed_totals(weekly: DataFrame, report_dates: DataFrame, weeks: int = TRAILING_WEEKS) -> DataFrame:
+    """Trailing totals as of each `report_date` of `report_dates`, computed in one aggregation.
 
     For report date D the window holds week ends from D - 7*weeks days to D,
     both inclusive. Instead of one scan per date, each weekly row is paired
     with every report date whose window contains it through a small
-    (week_end_date -> report_date) table: one row per report date and calendar
-    day of its window. That table is joined by broadcast, because its key
-    (a date) has few values and a shuffle on it would put a whole week in one
-    task; its size is report dates x (7*weeks+1), checked here, and longer
-    lists of report dates are processed in chunks of bounded size. One
-    aggregation on (report_date, customer) with map-side partial sums follows.
+    (week_end_date -> report_date) table. That table is joined by broadcast,
+    because its key (a date) has few values and a shuffle on it would put a
+    whole week in one task; it holds at most 7*weeks+1 rows per calendar day of
+    the history. Rows are shuffled by customer before they are paired, so each
+    travels once, and the sums per (report_date, customer) need no other shuffle.
     """
-    dates = sorted({to_date_value(d) for d in report_dates})
-    if not dates:
-        raise ValueError("no report dates given")
-    spark = weekly.sparkSession
     span = 7 * weeks
-    lo, hi = dates[0] - dt.timedelta(days=span), dates[-1]
-    rows = weekly.where((F.col("week_end_date") >= F.lit(lo)) & (F.col("week_end_date") <= F.lit(hi)))
-    parts = []
-    for i in range(0, len(dates), MAX_DATES_PER_BROADCAST):
-        chunk = dates[i:i + MAX_DATES_PER_BROADCAST]
-        pairs = (spark.createDataFrame([(d,) for d in chunk], "report_date date")
-                 .select("report_date", F.explode(F.sequence(
-                     F.date_sub("report_date", span), F.col("report_date"))).alias("week_end_date")))
-        parts.append(rows.join(F.broadcast(pairs), "week_end_date"))
-    paired = parts[0]
-    for p in parts[1:]:
-        paired = paired.unionByName(p)
+    pairs = (report_dates.select("report_date").where(F.col("report_date").isNotNull()).distinct()
+             .select("report_date", F.explode(F.sequence(
+                 F.date_sub("report_date", span), F.col("report_date"))).alias("week_end_date")))
+    rows = weekly.select(*KEYS, "week_end_date", "order_count", "order_total", "discount_total", "loyalty_earned")
+    paired = rows.repartition(*KEYS).join(F.broadcast(pairs), "week_end_date")
     return paired.groupBy("report_date", *KEYS).agg(*sum_weekly_columns(paired))
 
 
-def distinct_week_ends(weekly: DataFrame, max_dates: int = 100_000) -> list:
-    """All distinct week-end dates of the weekly table.
-
-    A date column holds at most one value per calendar day, so this list is
-    bounded by the length of the history, not by the row count; the bound is
-    still checked before the list reaches the driver.
-    """
-    dates = weekly.select("week_end_date").where(F.col("week_end_date").isNotNull()).distinct()
-    found = dates.limit(max_dates + 1).collect()
-    if len(found) > max_dates:
-        raise ValueError(f"more than {max_dates} distinct week-end dates")
-    return sorted(r[0] for r in found)
+def week_ends(weekly: DataFrame) -> DataFrame:
+    """Every week end of the weekly table as a report date."""
+    return weekly.select(F.col("week_end_date").alias("report_date")).distinct()

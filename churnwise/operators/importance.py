@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.names import display_name
+from churnwise.operators.models import LinearModel
 from churnwise.operators.ranking import row_index
 from churnwise.operators.scaling import ScalerStats, apply_scaler
 
@@ -48,10 +49,9 @@ def top_factor_names(features, importances, k: int = 2) -> list:
     return [features[i] for i in order[:k]]
 
 
-def coefficient_importance(train: DataFrame, features, scaler: ScalerStats, label: str = "churned",
-                           weight_col: str | None = "_weight", c: float = 1.0) -> list:
-    """|coefficient| of a class-balanced, L2-penalised logistic regression on
-    standardised features.
+def fit_linear(train: DataFrame, profile_name: str, features, scaler: ScalerStats, label: str = "churned",
+               weight_col: str | None = "_weight", c: float = 1.0) -> LinearModel:
+    """Class-balanced, L2-penalised logistic regression on standardised features.
 
     The penalty matches a per-row loss summed with weights and a 1/2 ||w||^2
     term of strength 1/c: Spark ML averages the weighted loss, so the
@@ -66,12 +66,18 @@ def coefficient_importance(train: DataFrame, features, scaler: ScalerStats, labe
     if weight_col:
         lr = lr.setWeightCol(weight_col)
     model = lr.fit(vec.withColumn("_lr_label", F.col(label).cast("double")))
-    return [abs(float(x)) for x in model.coefficients.toArray()]
+    return LinearModel(profile_name, features, scaler, model.coefficients.toArray(), model.intercept)
+
+
+def coefficient_importance(train: DataFrame, features, scaler: ScalerStats, label: str = "churned",
+                           weight_col: str | None = "_weight", c: float = 1.0) -> list:
+    """|coefficient| of the logistic regression of `fit_linear`."""
+    return fit_linear(train, "", features, scaler, label, weight_col, c).importances()
 
 
 def _affine_permutations(n: int, count: int, seed: int) -> list:
     """`count` pseudo-random permutations of 0..n-1 as (a, b): i -> (a*i + b) mod n,
-    with a coprime to n."""
+    with a coprime to n and so small that a*i + b fits into 64 bits."""
     rng = random.Random(seed)
     out = []
     for _ in range(count):
@@ -79,7 +85,7 @@ def _affine_permutations(n: int, count: int, seed: int) -> list:
             out.append((1, 0))
             continue
         while True:
-            a = rng.randrange(1, min(n, 2 ** 31))
+            a = rng.randrange(1, min(n, 2 ** 31, (2 ** 63 - 1) // n))
             if math.gcd(a, n) == 1:
                 break
         out.append((a, rng.randrange(0, n)))
@@ -90,31 +96,26 @@ def permutation_importance(model, rows: DataFrame, features, repeats: int = 10,
     """Mean and population deviation, over `repeats` shuffles, of the share of
     predictions that change when one feature is permuted across all rows.
 
-    Rows get a dense index in seeded-hash order. A shuffle of feature f is the
-    permutation i -> (a*i + b) mod n; every (feature, repeat) pair is produced
-    by exploding each row once per pair, and the permuted value is fetched by
-    an equi-join on the source index (an evenly spread key), so all
-    features x repeats scoring passes run as one distributed job.
+    Rows get a dense index in seeded-hash order. A shuffle is the permutation
+    i -> (a*i + b) mod n, shared by all features of one repeat: each row is
+    copied once per repeat and joined with the row that it takes values from
+    (an equi-join on an evenly spread key). Only then is it expanded to one row
+    per feature, with that feature's value replaced, so all features x repeats
+    scoring passes run as one distributed job.
     """
     spark = rows.sparkSession
     base = model.predict(rows.select(*features)).select(*features, F.col("churn_prediction").alias("_base"))
     indexed = row_index(base.select(*features, "_base"), seed=seed, name="_row")
     n = indexed.count()
-    perms = _affine_permutations(n, len(features) * repeats, seed)
-    combos = []
-    for j, f in enumerate(features):
-        for r in range(repeats):
-            a, b = perms[j * repeats + r]
-            combos.append(F.struct(F.lit(j).alias("_feat"), F.lit(r).alias("_rep"),
-                                   F.lit(a).cast("bigint").alias("_a"), F.lit(b).cast("bigint").alias("_b")))
-    exploded = (indexed.select("*", F.explode(F.array(*combos)).alias("_c"))
-                .select(*features, "_base", "_row", "_c._feat", "_c._rep",
-                        F.pmod(F.col("_c._a") * F.col("_row") + F.col("_c._b"), F.lit(n)).alias("_src")))
+    repeated = F.explode(F.array(*[F.struct(F.lit(r).alias("_rep"), F.lit(a).cast("bigint").alias("_a"),
+                                            F.lit(b).cast("bigint").alias("_b"))
+                                   for r, (a, b) in enumerate(_affine_permutations(n, repeats, seed))]))
+    copies = (indexed.select("*", repeated.alias("_p"))
+              .select(*features, "_base", "_p._rep", F.pmod(F.col("_p._a") * F.col("_row") + F.col("_p._b"), F.lit(n)).alias("_src")))
     sources = indexed.select(F.col("_row").alias("_src"), *[F.col(f).alias(f"_v{j}") for j, f in enumerate(features)])
-    joined = exploded.join(sources, "_src")
-    permuted = joined.select(
-        "_feat", "_rep", "_base",
-        *[F.when(F.col("_feat") == j, F.col(f"_v{j}")).otherwise(F.col(f)).alias(f) for j, f in enumerate(features)])
+    replaced = [F.struct(F.lit(j).alias("_feat"), *[F.col(f"_v{i}" if i == j else f).alias(f) for i, f in enumerate(features)])
+                for j in range(len(features))]
+    permuted = copies.join(sources, "_src").select("_rep", "_base", F.inline(F.array(*replaced)))
     scored = model.predict(permuted)
     losses = (scored.groupBy("_feat", "_rep")
               .agg((1.0 - F.avg((F.col("churn_prediction") == F.col("_base")).cast("double"))).alias("loss")))

@@ -6,11 +6,14 @@ VectorAssembler over the manifest, and a RandomForestClassificationModel. The
 manifest (ordered feature list), profile and scaler statistics are stored next
 to the pipeline, so one folder restores the whole bundle.
 
+`LinearModel` is a logistic regression on standardised features, scored as a
+plain column expression; its importances are the absolute coefficients.
+
 `RuleModel` scores with a SQL condition over the raw features and carries
 fixed importances; it serves business-rule scoring and makes the scoring,
 explanation and report operators checkable without a trained forest.
 
-Both add `churn_probability` (double) and `churn_prediction` (int, 1 when the
+All add `churn_probability` (double) and `churn_prediction` (int, 1 when the
 probability is above 0.5) and leave every input column unchanged. A row with
 a NULL or NaN feature keeps its place and gets NULL for both. Scoring is a
 narrow projection: no shuffle, and a row's result depends on its own values
@@ -148,6 +151,43 @@ class ForestModel:
         return cls(meta["profile"], meta["features"], scaler, pipeline)
 
 
+class LinearModel:
+    """Scores with a logistic regression on standardised features."""
+
+    kind = "linear"
+
+    def __init__(self, profile_name: str, features, scaler: ScalerStats, coefficients, intercept: float):
+        self.profile_name = profile_name
+        self.features = tuple(features)
+        self.scaler = scaler
+        self.coefficients = tuple(float(x) for x in coefficients)
+        self.intercept = float(intercept)
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        require_columns(df, self.features)
+        z = F.lit(self.intercept)
+        for weight, scaled in zip(self.coefficients, scaled_expressions(self.scaler)):
+            z = z + F.lit(weight) * F.expr(scaled)
+        probability = F.when(complete(self.features), 1.0 / (1.0 + F.exp(-z)))
+        return (df.withColumn("churn_probability", probability)
+                .withColumn("churn_prediction", (F.col("churn_probability") > 0.5).cast("int")))
+
+    def importances(self) -> list:
+        return [abs(x) for x in self.coefficients]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write coefficients, scaler statistics and the ordered feature list as one bundle."""
+        bundle = json.dumps({"profile": self.profile_name, "features": self.features, "means": self.scaler.means,
+                             "scales": self.scaler.scales, "coefficients": self.coefficients, "intercept": self.intercept})
+        spark.createDataFrame([(bundle,)], "bundle string").coalesce(1).write.mode("overwrite").text(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+        b = json.loads(spark.read.text(path).first()[0])
+        scaler = ScalerStats(tuple(b["features"]), tuple(b["means"]), tuple(b["scales"]))
+        return cls(b["profile"], b["features"], scaler, b["coefficients"], b["intercept"])
+
+
 class RuleModel:
     """Scores with a SQL condition over raw features; fixed importances."""
 

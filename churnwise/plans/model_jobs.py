@@ -10,15 +10,16 @@ from churnwise.operators import evaluation as ev
 from churnwise.operators import features as feat
 from churnwise.operators import importance as imp
 from churnwise.operators import labels as lab
-from churnwise.operators.models import ForestModel, ForestSettings, RuleModel
+from churnwise.operators.models import ForestModel, ForestSettings, LinearModel, RuleModel
 from churnwise.operators.ranking import stratified_folds, stratified_split as split_rows
 from churnwise.operators.scaling import apply_scaler, fit_scaler, scaler_frame
 from churnwise.operators.scoring import risk_verdict
 from churnwise.plans import training
 from churnwise.plans.feature_jobs import LIFETIME_TRAINING_SET_VIEW_SQL
 from churnwise.plans.training import METRICS_SCHEMA, trained
-from churnwise.profiles import DEFAULT_AS_OF, LIFETIME, LIFETIME_FEATURES, WEEKLY, WEEKLY_FEATURES
+from churnwise.profiles import DEFAULT_AS_OF, DISPLAY_NAMES, LIFETIME, LIFETIME_FEATURES, WEEKLY, WEEKLY_FEATURES
 from churnwise.sources import tables
+from churnwise.sources.store import output_path
 
 KEYS = ["company_id", "customer_id"]
 
@@ -168,6 +169,13 @@ def train_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return _metrics(spark, trained(spark, data_dir, "weekly"))
 
 
+def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per class of both trained models on their hold-out rows."""
+    rows = [(name, *line) for name in ("lifetime", "weekly") for line in trained(spark, data_dir, name).report]
+    return spark.createDataFrame(rows, "profile string, label string, precision double, recall double, f1 double, "
+                                       "support bigint")
+
+
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts about each profile's fitted forest, with its accuracy on its own training rows."""
     rows = []
@@ -200,21 +208,35 @@ def model_top_factors(spark: SparkSession, data_dir: str) -> DataFrame:
         "profile", "rank", "feature", "display_name", "importance", "share")
 
 
+def _linear_model(spark, data_dir, profile) -> LinearModel:
+    """Class-balanced logistic regression on the standardised training rows of a profile's forest."""
+    r = trained(spark, data_dir, profile.name)
+    train = r.split.where(F.col("split") == "train")
+    counts = {int(x["churned"]): int(x["n"]) for x in
+              train.groupBy("churned").agg(F.count(F.lit(1)).alias("n")).collect()}
+    w = training.balanced_weight(sum(counts.values()), counts)
+    weighted = train.withColumn("_weight", F.when(F.col("churned") == 1, F.lit(w[1])).otherwise(F.lit(w[0])))
+    return imp.fit_linear(weighted, profile.name, profile.features, r.model.scaler)
+
+
 def coefficient_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """|coefficient| of a class-balanced logistic regression on each profile's scaled training rows."""
-    frames = []
-    for name, profile in (("lifetime", LIFETIME), ("weekly", WEEKLY)):
-        r = trained(spark, data_dir, name)
-        train = r.split.where(F.col("split") == "train")
-        counts = {int(x["churned"]): int(x["n"]) for x in
-                  train.groupBy("churned").agg(F.count(F.lit(1)).alias("n")).collect()}
-        w = training.balanced_weight(sum(counts.values()), counts)
-        weighted = train.withColumn("_weight", F.when(F.col("churned") == 1, F.lit(w[1])).otherwise(F.lit(w[0])))
-        coefs = imp.coefficient_importance(weighted, profile.features, r.model.scaler)
-        frames.append(imp.importance_frame(spark, profile.features, coefs, name))
+    frames = [imp.importance_frame(spark, p.features, _linear_model(spark, data_dir, p).importances(), p.name)
+              for p in (LIFETIME, WEEKLY)]
     return frames[0].unionByName(frames[1])
 
 
+def linear_scoring(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Score and explain active customers with a linear weekly model, loaded back from its saved bundle."""
+    path = output_path(spark, data_dir, "linear_weekly")
+    _linear_model(spark, data_dir, WEEKLY).save(spark, path)
+    model = LinearModel.load(spark, path)
+    scored = model.predict(feat.trailing_totals(tables.weekly(spark, data_dir), as_of))
+    first, second = [F.lit(DISPLAY_NAMES[f]) for f in imp.top_factor_names(model.features, model.importances())]
+    return scored.select(*KEYS, *WEEKLY_FEATURES, "churn_probability", "churn_prediction",
+                         first.alias("top_factor_1"), second.alias("top_factor_2"))
+
+
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement with the lifetime model's own predictions lost when each feature is shuffled."""
     model = trained(spark, data_dir, "lifetime").model

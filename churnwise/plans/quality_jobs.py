@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from churnwise.functions.dates import as_timestamp
 from churnwise.operators import features as feat
 from churnwise.operators import profiling as prof
 from churnwise.operators import quality as qual
@@ -295,3 +299,29 @@ SELECT company_id, CAST(count(*) AS BIGINT) AS customers, CAST(sum(churned) AS B
        CAST(sum(churned) AS DOUBLE) / count(*) AS churn_rate
 FROM k GROUP BY company_id
 """
+
+
+def feature_drift(spark: SparkSession, data_dir: str, before: dt.datetime = dt.datetime(2024, 9, 30),
+                  after: dt.datetime = dt.datetime(2024, 12, 30), accuracy: int = 10_000) -> DataFrame:
+    """Shift of each lifetime feature's quantiles between two dated copies of the customer summary.
+
+    A large shift says that the lifetime model now sees other values than it was
+    trained on. Quantiles are actual values with a rank error of at most
+    rows / accuracy; their summaries merge, so each copy is read once.
+    """
+    probabilities = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
+    copies = spark.read.parquet(tables.table_path(data_dir, "customer_tx_snapshots"))
+    sides = []
+    for side, as_of in (("before", before), ("after", after)):
+        rows = feat.lifetime_features(copies.where(F.col("snapshot_at") == as_timestamp(as_of)), as_of)
+        quantiles = rows.agg(*[F.struct(
+            F.lit(f).alias("feature"), F.count(f).alias(f"n_{side}"),
+            F.percentile_approx(F.col(f).cast("double"), probabilities, accuracy).alias("_q")).alias(f)
+            for f in LIFETIME_FEATURES])
+        listed = quantiles.select(F.inline(F.array(*LIFETIME_FEATURES)))
+        values = F.inline(F.array(*[F.struct(F.lit(p).alias("probability"), F.get("_q", F.lit(i)).alias(f"value_{side}"))
+                                    for i, p in enumerate(probabilities)]))
+        sides.append(listed.select("feature", f"n_{side}", values))
+    return sides[0].join(sides[1], ["feature", "probability"]).select(
+        "feature", "probability", "value_before", "value_after",
+        (F.col("value_after") - F.col("value_before")).alias("shift"), "n_before", "n_after")

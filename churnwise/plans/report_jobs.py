@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnwise.advice import prompts
 from churnwise.errors import EmptyInputError
+from churnwise.functions.dates import TRAILING_WEEKS
 from churnwise.operators import features as feat
 from churnwise.operators.importance import top_factor_names
 from churnwise.operators.models import RuleModel
@@ -154,6 +155,13 @@ def sundays(last: dt.date, count: int) -> list:
     return [last - dt.timedelta(days=7 * i) for i in range(count - 1, -1, -1)]
 
 
+def _totals_as_of(spark: SparkSession, data_dir: str, dates: list) -> DataFrame:
+    """Trailing totals as of the given report dates; only the weeks that they need are read."""
+    first = min(dates) - dt.timedelta(days=7 * TRAILING_WEEKS)
+    weekly = tables.weekly(spark, data_dir).where(F.col("week_end_date").between(first, max(dates)))
+    return feat.windowed_totals(weekly, spark.createDataFrame([(d,) for d in dates], "report_date date"))
+
+
 def report_backfill(spark: SparkSession, data_dir: str, last_report: dt.date = dt.date(2024, 12, 29),
                     reports: int = 8) -> DataFrame:
     """The next-week report as it would have read at each of the last eight week ends.
@@ -162,16 +170,40 @@ def report_backfill(spark: SparkSession, data_dir: str, last_report: dt.date = d
     cut off. All eight windows are aggregated in one pass.
     """
     model = trained(spark, data_dir, "weekly").model
-    totals = feat.windowed_totals(tables.weekly(spark, data_dir), sundays(last_report, reports))
+    totals = _totals_as_of(spark, data_dir, sundays(last_report, reports))
     scored = keep_churners(model.predict(totals))
     return with_top_factors(scored, model).select("report_date", *KEYS, *WEEKLY_FEATURES,
                                                   "top_factor_1", "top_factor_2")
 
 
+def retention_uplift_by_company(spark: SparkSession, data_dir: str, before: dt.date = dt.date(2024, 9, 29),
+                                after: dt.date = dt.date(2024, 12, 29)) -> DataFrame:
+    """Each company's predicted churn share at two report dates and its change.
+
+    One weekly model scores both dates, so a negative change means that a
+    smaller share of the company's active customers is predicted to churn.
+    """
+    scored = trained(spark, data_dir, "weekly").model.predict(_totals_as_of(spark, data_dir, [before, after]))
+    sides = []
+    for side, date in (("before", before), ("after", after)):
+        here = F.col("report_date") == F.lit(date)
+        sides += [F.count_if(here).alias(f"active_{side}"),
+                  F.count_if(here & F.col("churn_prediction").isNotNull()).alias(f"scored_{side}"),
+                  F.count_if(here & (F.col("churn_prediction") == 1)).alias(f"predicted_churners_{side}")]
+    counts = scored.groupBy("company_id").agg(*sides)
+    for side in ("before", "after"):
+        counts = counts.withColumn(f"churn_share_{side}", F.try_divide(
+            F.col(f"predicted_churners_{side}").cast("double"), F.col(f"scored_{side}")))
+    return counts.select(
+        "company_id", *[f"{c}_{side}" for side in ("before", "after")
+                        for c in ("active", "scored", "predicted_churners", "churn_share")],
+        (F.col("churn_share_after") - F.col("churn_share_before")).alias("share_change"))
+
+
 def rolling_trailing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 12-week totals as of every week end in the history, in one aggregation."""
     weekly = tables.weekly(spark, data_dir)
-    return feat.windowed_totals(weekly, feat.distinct_week_ends(weekly))
+    return feat.windowed_totals(weekly, feat.week_ends(weekly))
 
 
 ROLLING_TRAILING_TOTALS_SQL = """
@@ -199,7 +231,7 @@ def weekly_churn_trend(spark: SparkSession, data_dir: str, rule=None) -> DataFra
     from churnwise.operators import labels as lab
     from churnwise.profiles import WeeklyRule
     weekly = tables.weekly(spark, data_dir)
-    totals = feat.windowed_totals(weekly, feat.distinct_week_ends(weekly))
+    totals = feat.windowed_totals(weekly, feat.week_ends(weekly))
     labelled = lab.with_weekly_label(totals, rule or WeeklyRule())
     return (labelled.groupBy("report_date").agg(
         F.count(F.lit(1)).alias("customers"),
@@ -228,7 +260,7 @@ def weekly_feature_drift(spark: SparkSession, data_dir: str, accuracy: int = 10_
     """
     from pyspark.sql import Window
     weekly = tables.weekly(spark, data_dir)
-    totals = feat.windowed_totals(weekly, feat.distinct_week_ends(weekly))
+    totals = feat.windowed_totals(weekly, feat.week_ends(weekly))
     probs = F.array(F.lit(0.5), F.lit(0.9))
     per_date = totals.groupBy("report_date").agg(*[
         F.percentile_approx(F.col(f).cast("double"), probs, accuracy).alias(f) for f in WEEKLY_FEATURES])

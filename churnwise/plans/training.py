@@ -8,8 +8,8 @@ numbers reach the driver: counts, scaler statistics, metrics and the fitted
 trees.
 
 Training dominates run time, so a trained model is kept per Spark
-application, input folder, profile and settings, and the jobs that need a
-model share it.
+application, profile, report date, settings and content of its input table, and
+the jobs that need a model share it. Each such training has its own bundle.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from churnwise.operators.scaling import fit_scaler
 from churnwise.profiles import DEFAULT_AS_OF, LIFETIME, WEEKLY, Profile
 from churnwise.session import checkpoint_root
 from churnwise.sources import tables
-from churnwise.sources.store import output_path
+from churnwise.sources.store import dataset_tag, output_path, overwrite_table, table_version
 
 LABEL = "churned"
 MIN_CLASS_ROWS = 2
@@ -51,6 +51,7 @@ class TrainingResult:
     roc_auc: float
     confusion: dict = field(default_factory=dict)
     split: DataFrame | None = None
+    report: list = field(default_factory=list)  # per-class precision, recall, F1 and support on the hold-out rows
 
     def metrics_row(self):
         return (self.rows_fetched, self.churn_rate, self.rows_kept, self.train_rows, self.test_rows,
@@ -67,18 +68,27 @@ def balanced_weight(train_rows: int, class_rows: dict) -> dict:
     return {c: train_rows / (k * n) for c, n in class_rows.items()}
 
 
+def _split_labelled(labelled: DataFrame, profile: Profile, seed: int, test_fraction: float) -> tuple:
+    """Number of labelled rows, their churn rate, and the complete ones split into train and test."""
+    head = labelled.agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("rate")).first()
+    if head["n"] == 0:
+        raise EmptyInputError(f"no {profile.name} feature rows to train on")
+    kept = lab.drop_incomplete(labelled, [*profile.features, LABEL])
+    return int(head["n"]), float(head["rate"]), stratified_split(kept, LABEL, seed, test_fraction)
+
+
 def train_profile(spark: SparkSession, labelled: DataFrame, profile: Profile, bundle_path: str,
                   settings: ForestSettings = ForestSettings(), seed: int = 42,
                   test_fraction: float = 0.2) -> TrainingResult:
     """Train, evaluate and save a forest bundle from rule-labelled feature rows."""
     checkpoint_root(spark)
     features = list(profile.features)
-    head = labelled.agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("rate")).first()
-    rows_fetched = int(head["n"])
-    if rows_fetched == 0:
-        raise EmptyInputError(f"no {profile.name} feature rows to train on")
-    kept = lab.drop_incomplete(labelled, features + [LABEL])
-    split = stratified_split(kept, LABEL, seed, test_fraction)
+    # Counted, ranked and split from one computation of the features.
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows_fetched, churn_rate, split = _split_labelled(labelled, profile, seed, test_fraction)
+    finally:
+        labelled.unpersist()
     counts = {(r["split"], r[LABEL]): int(r["n"]) for r in
               split.groupBy("split", LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
     train_class = {c: counts.get(("train", c), 0) for c in (0, 1)}
@@ -97,16 +107,19 @@ def train_profile(spark: SparkSession, labelled: DataFrame, profile: Profile, bu
     test = (model.predict(split.where(F.col("split") == "test")).select(LABEL, "churn_probability", "churn_prediction")
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        cm = {(r["actual"], r["predicted"]): int(r["rows"]) for r in ev.confusion_matrix(test, LABEL).collect()}
+        cells = ev.confusion_matrix(test, LABEL).collect()
+        cm = {(r["actual"], r["predicted"]): int(r["rows"]) for r in cells}
+        report = ev.classification_report(spark.createDataFrame(cells, "actual int, predicted int, rows bigint"))
+        overwrite_table(report, bundle_path.rstrip("/") + "/report")
         acc = (cm[(0, 0)] + cm[(1, 1)]) / test_rows if test_rows else None
         auc = None
         if counts.get(("test", 0), 0) and counts.get(("test", 1), 0):
             auc = ev.exact_auc(test, LABEL, "churn_probability")[0]
     finally:
         test.unpersist()
-    return TrainingResult(profile.name, model, bundle_path, rows_fetched, float(head["rate"]),
+    return TrainingResult(profile.name, model, bundle_path, rows_fetched, churn_rate,
                           sum(counts.values()), train_rows, test_rows, counts.get(("test", 1), 0),
-                          acc, auc, cm, split)
+                          acc, auc, cm, split, [tuple(r) for r in report.collect()])
 
 
 def lifetime_labelled(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -124,10 +137,12 @@ _TRAINED: dict = {}
 def trained(spark: SparkSession, data_dir: str, profile_name: str, as_of=DEFAULT_AS_OF,
             settings: ForestSettings = ForestSettings()) -> TrainingResult:
     """The model of a profile trained on `data_dir`, trained once per application."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), profile_name, str(as_of), settings)
+    table = {"lifetime": "customer_tx_summary", "weekly": "customer_tx_weekly"}[profile_name]
+    version = dataset_tag(repr((table_version(spark, tables.table_path(data_dir, table)), str(as_of), settings)))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), profile_name, version)
     if key not in _TRAINED:
         profile = {"lifetime": LIFETIME, "weekly": WEEKLY}[profile_name]
         labelled = (lifetime_labelled if profile_name == "lifetime" else weekly_labelled)(spark, data_dir, as_of)
-        path = output_path(spark, data_dir, f"model_{profile_name}")
+        path = output_path(spark, data_dir, f"model_{profile_name}_{version}")
         _TRAINED[key] = train_profile(spark, labelled, profile, path, settings)
     return _TRAINED[key]

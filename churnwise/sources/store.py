@@ -28,8 +28,18 @@ def overwrite_table(df: DataFrame, path: str, partition_by=None) -> None:
     writer.save(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
+
+
+def table_version(spark: SparkSession, path: str) -> str:
+    """A short name for the present content of a table: it changes when files are added or replaced."""
+    fs, hpath = _file_system(spark, path)
+    files = sorted(spark.read.parquet(path).inputFiles())
+    return dataset_tag(repr((files, fs.getContentSummary(hpath).getLength(), fs.getFileStatus(hpath).getModificationTime())))

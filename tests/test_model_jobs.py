@@ -1,14 +1,19 @@
 """Invariants of the jobs that train and use forests (smallest data set)."""
 
+import datetime as dt
 import math
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators import importance as imp
-from churnwise.plans import model_jobs, report_jobs, scoring_jobs
+from churnwise.operators.models import LinearModel
+from churnwise.operators.scaling import ScalerStats
+from churnwise.plans import model_jobs, quality_jobs, report_jobs, scoring_jobs
 from churnwise.plans.model_jobs import RECENCY_RULE
+from churnwise.plans.training import trained
 from churnwise.profiles import LIFETIME_FEATURES
 from churnwise.sources import tables
 from tests.oracle import duck
@@ -173,3 +178,71 @@ def test_calibration_on_known_scores(spark):
                                "churned int, churn_probability double")
     got = {r.decile: (r.rows, round(r.churn_share, 6)) for r in ev.calibration(df).collect()}
     assert got == {10: (4, 0.75), 1: (2, 0.0)}
+
+
+def test_training_report_follows_from_the_confusion_counts(spark, sf_small):
+    rows = {(r.profile, r.label): r for r in model_jobs.training_report(spark, sf_small).collect()}
+    assert len(rows) == 10
+    for name in ("lifetime", "weekly"):
+        result = trained(spark, sf_small, name)
+        c = result.confusion
+        one = rows[name, "1"]
+        assert one.support == result.test_churned == c[1, 0] + c[1, 1]
+        assert one.precision == pytest.approx(c[1, 1] / (c[1, 1] + c[0, 1])) and one.recall == pytest.approx(c[1, 1] / one.support)
+        assert rows[name, "accuracy"].f1 == pytest.approx(result.accuracy) and rows[name, "accuracy"].support == result.test_rows
+        assert spark.read.parquet(result.bundle_path + "/report").count() == 5
+
+
+def test_linear_model_keeps_its_scores_when_reloaded(spark, tmp_path):
+    scaler = ScalerStats(("a", "b"), (1.0, 10.0), (2.0, 5.0))
+    LinearModel("made up", ["a", "b"], scaler, [0.5, -2.0], 0.25).save(spark, str(tmp_path / "linear"))
+    model = LinearModel.load(spark, str(tmp_path / "linear"))
+    rows = spark.createDataFrame([(1, 3.0, 10.0), (2, 1.0, 20.0), (3, None, 1.0)], "id int, a double, b double")
+    got = {r.id: r for r in model.predict(rows).collect()}
+    assert got[1].churn_probability == pytest.approx(1 / (1 + math.exp(-0.75))) and got[1].churn_prediction == 1
+    assert got[2].churn_probability == pytest.approx(1 / (1 + math.exp(3.75))) and got[2].churn_prediction == 0
+    assert got[3].churn_probability is None and got[3].churn_prediction is None
+    assert model.importances() == [0.5, 2.0]
+
+
+def test_linear_scoring_is_one_linear_function(spark, sf_small):
+    rows = model_jobs.linear_scoring(spark, sf_small).toPandas()
+    full = rows.dropna(subset=["churn_probability"])
+    full = full[full.churn_probability.between(1e-9, 1 - 1e-9)]
+    sums = full[[c for c in rows.columns if c.startswith("last12weeks")]].astype(float)
+    x = np.column_stack([(sums - sums.mean()) / sums.std(), np.ones(len(full))])
+    odds = np.log(full.churn_probability / (1 - full.churn_probability))
+    fitted, *_ = np.linalg.lstsq(x, odds, rcond=None)
+    assert np.abs(x @ fitted - odds).max() < 1e-4
+    assert len(rows[["top_factor_1", "top_factor_2"]].drop_duplicates()) == 1
+
+
+def test_feature_drift_values_and_counts(spark, tmp_path):
+    # Made-up dated copies: recency is 0 to 99 days before, 10 days more after; one row without dates.
+    rows = []
+    for as_of, more in ((dt.datetime(2024, 9, 30), 0), (dt.datetime(2024, 12, 30), 10)):
+        rows += [(1, i, as_of, as_of - dt.timedelta(days=i + more + 7), as_of - dt.timedelta(days=i + more), 2, None) for i in range(100)]
+        rows += [(1, 200, as_of, None, None, 0, None)]
+    spark.createDataFrame(rows, "company_id long, customer_id long, snapshot_at timestamp_ntz, earliest_tx_date timestamp_ntz, "
+                                "latest_tx_date timestamp_ntz, order_count long, order_total decimal(18,2)"
+                          ).write.parquet(str(tmp_path / "customer_tx_snapshots.parquet"))
+    got = {(r.feature, r.probability): r for r in quality_jobs.feature_drift(spark, str(tmp_path)).collect()}
+    assert len(got) == 35
+    median = got["days_since_last_order", 0.5]
+    assert (median.value_before, median.value_after, median.shift, median.n_before, median.n_after) == (49, 59, 10, 100, 100)
+    assert got["avg_order_count_weekly", 0.95].value_after == 2.0
+    assert got["avg_order_total_weekly", 0.5].n_after == 0 and got["avg_order_total_weekly", 0.5].shift is None
+
+
+def test_retention_uplift_counts_both_dates(spark, sf_small):
+    uplift = report_jobs.retention_uplift_by_company(spark, sf_small).collect()
+    swapped = {r.company_id: r for r in report_jobs.retention_uplift_by_company(
+        spark, sf_small, dt.date(2024, 12, 29), dt.date(2024, 9, 29)).collect()}
+    weekly = spark.read.parquet(sf_small + "/customer_tx_weekly.parquet").toPandas()
+    for date, column in ((dt.date(2024, 9, 29), "active_before"), (dt.date(2024, 12, 29), "active_after")):
+        inside = weekly[(weekly.week_end_date >= date - dt.timedelta(days=84)) & (weekly.week_end_date <= date)]
+        assert sum(r[column] for r in uplift) == len(inside[["company_id", "customer_id"]].drop_duplicates())
+    assert len(uplift) == len(swapped) > 0
+    for r in uplift:
+        assert r.active_before + r.active_after > 0
+        assert swapped[r.company_id].share_change == (None if r.share_change is None else -r.share_change)

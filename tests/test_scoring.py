@@ -145,6 +145,31 @@ def test_advice_only_once_per_prompt_and_errors_isolated(spark, tmp_path):
     assert {r.advice_status for r in none} == {"not_configured"} and none[0].recommendations == NOT_CONFIGURED
 
 
+def test_saved_replies_are_not_asked_for_again(spark, tmp_path):
+    calls, replies = str(tmp_path / "calls"), "file://" + str(tmp_path / "replies")
+    os.makedirs(calls)
+
+    class TaskStopped(BaseException):
+        """Made up for the test: ends the task, as a lost executor would."""
+
+    def advice(prompt):
+        with open(os.path.join(calls, prompt), "a") as fh:
+            fh.write("x")
+        return "tip " + prompt
+
+    def stopping(prompt):
+        if len(os.listdir(calls)) == 3:
+            raise TaskStopped
+        return advice(prompt)
+
+    rows = spark.createDataFrame([(i, f"p{i}") for i in range(6)], "id int, prompt string")
+    with pytest.raises(Exception):
+        with_advice(rows, stopping, parallel_calls=1, reply_dir=replies)
+    out = with_advice(rows, advice, parallel_calls=1, reply_dir=replies).collect()
+    assert sorted(r.recommendations for r in out) == [f"tip p{i}" for i in range(6)]
+    assert [os.path.getsize(os.path.join(calls, f)) for f in sorted(os.listdir(calls))] == [1] * 6
+
+
 def test_explained_requests_statuses(spark):
     good = '{"days_since_last_order": %s, "avg_order_count_weekly": 1, "avg_order_count_monthly": 2, "avg_order_total_weekly": 3, "avg_order_total_monthly": 4}'
     t = dt.datetime(2024, 12, 1)
