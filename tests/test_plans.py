@@ -42,3 +42,10 @@ def test_trailing_totals_single_shuffle_with_partial_aggregation(spark, sf_small
 def test_request_parsing_stays_in_the_jvm(spark, sf_small):
     p = plan(scoring_jobs.request_parse(spark, sf_small))
     assert not any(n in p for n in PYTHON_NODES)
+
+
+def test_rolling_totals_shuffle_weekly_rows_once_before_pairing(spark, sf_small):
+    p = plan(report_jobs.rolling_trailing_totals(spark, sf_small))
+    by_customer = [line for line in p.split("\n") if "Exchange hashpartitioning(company_id" in line]
+    assert len(by_customer) == 1
+    assert p.index("BroadcastHashJoin") < p.index("Exchange hashpartitioning(company_id")
