@@ -4,8 +4,10 @@ A document is its set of distinct word n-grams; equal sets are handled once. Eac
 the forest has its own sequence of min-hashes, and sets are compared where they share a
 prefix of it. How long that prefix must be depends on the region: where few sets share
 `DEPTHS[0]` values, all of them are compared; where many do, every set is compared with the
-region's most central one, and the region is split by the following values. So the number
-of comparisons grows with the number of sets, also inside a large group of near copies.
+region's most central one, and the region is split by the following values. There every set is
+also compared with its neighbours in the order of the tree's values, which share the longest
+prefixes with it. So the number of comparisons grows with the number of sets, also inside a
+large group of near copies.
 
 Links are confirmed on full sets. First every set is held against central ones; pairs that
 are already connected after that need no further comparison.
@@ -27,6 +29,8 @@ TREES = 16
 DEPTHS = (4, 6, 8)
 #: A region with so many sets is small: all are compared with each other.
 SMALL_REGION = 16
+#: In larger regions, each set is compared with so many before it in each tree's order.
+NEIGHBOURS = 4
 _KEYS = mix(np.arange(1, TREES * DEPTHS[-1] + 1, dtype=np.uint64))
 
 
@@ -98,8 +102,23 @@ def _similar(percent: int):
     return similar
 
 
+def _neighbours(batches):
+    """Pair each row of a sorted table with those shortly before it in the same region."""
+    before = None
+    for batch in batches:
+        now = [batch.column(name).to_numpy() for name in ("place", "id", "n")]
+        held = 0 if before is None else len(before[0])
+        place, ids, sizes = now if before is None else [np.concatenate(x) for x in zip(before, now, strict=True)]
+        for k in range(1, min(NEIGHBOURS, len(place) - 1) + 1):
+            later = np.arange(max(k, held), len(place))
+            later = later[place[later] == place[later - k]]
+            yield pa.record_batch([pa.array(x) for x in (ids[later], ids[later - k], sizes[later], sizes[later - k])],
+                                  names=["a", "b", "n", "m"])
+        before = [x[-NEIGHBOURS:] for x in (place, ids, sizes)]
+
+
 def _candidates(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of sets: with central ones, and all pairs of small regions."""
+    """Pairs (a, b) of sets: with central ones; and all pairs of small regions and neighbours in others."""
     values = 2 * DEPTHS[-1]
     leaves = sets.select("id", "n", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "paths").select(
         "id", "n", "tree", F.expr(f"substring(paths, tree * {values} + 1, {values})").alias("path"))
@@ -131,6 +150,13 @@ def _candidates(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
         stars = star if stars is None else stars.union(star)
         pairs = pair if pairs is None else pairs.union(pair)
         rest = joined.filter(F.col("members") > SMALL_REGION).select(rest.columns)
+        if depth == DEPTHS[0]:
+            rest = saved(rest, "forest")
+            order = ["tree", "path", "id"]
+            beside = rest.repartitionByRange(*order).sortWithinPartitions(*order).select(
+                F.xxhash64("tree", F.substring("path", 1, 2 * depth)).alias("place"), "id", "n").mapInArrow(
+                _neighbours, "a long, b long, n long, m long")
+            pairs = pairs.union(beside.filter(close).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     ordered = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     return saved(ordered, "stars"), saved(pairs.distinct(), "pairs")
 
