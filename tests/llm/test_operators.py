@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +88,14 @@ def test_near_duplicate_groups_are_complete(docs, rows):
     assert sorted((str(r.id), r.n_shingles, str(r.component_id)) for r in got) == want
 
 
+def test_neighbours_are_paired_across_batches_but_not_across_regions():
+    place = [1] * 7 + [2] * 3 + [3]
+    batches = [pa.record_batch([pa.array(x, pa.int64()) for x in (place[a:b], range(a, b), range(10 + a, 10 + b))], names=["place", "id", "n"])
+               for a, b in ((0, 1), (1, 1), (1, 6), (6, 11))]
+    got = [(r["a"], r["b"], r["n"], r["m"]) for batch in neardup._neighbours(batches) for r in batch.to_pylist()]
+    assert sorted(got) == [(a, b, 10 + a, 10 + b) for a in range(11) for b in range(max(0, a - neardup.NEIGHBOURS), a) if place[a] == place[b]]
+
+
 def test_contamination_counts_every_shared_word(spark, docs, rows):
     words_of = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", _lower(t))
     source = [t for _, t, *_ in rows if t and len(t.split()) > 40]
