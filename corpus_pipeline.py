@@ -37,9 +37,12 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a ten-word passage of a benchmark item."""
+    """Drop documents that hold a ten-word passage of a benchmark item.
+
+    Items of fewer than ten words drop nothing: clean documents hold words like "yes" too.
+    """
     items = spark.read.parquet(table_path(data_dir, "benchmark"))
-    spans = decontamination.shared_spans(docs, items, span=10)
+    spans = decontamination.shared_spans(docs, items, span=10).filter(F.col("length") >= 10)
     return docs.join(spans.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
