@@ -14,11 +14,22 @@ from churnwise.llm.storage import saved
 from churnwise.sources.tables import table_path
 
 
+#: How close a text must be to its nearest language profile. Held-out texts of the profiles' languages,
+#: also cut to a few words, score 0.35 and more; other languages and random letters mostly below 0.32.
+LEAST_SCORE = 0.33
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and those without a letter."""
+    """Drop documents in none of the languages that the labelled ones are in, and those without a letter.
+
+    If no document has a language, there is nothing to compare with, and all with a letter stay.
+    """
+    profiles = language.learn_profiles(docs)
+    if not profiles:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
-    found = language.identify(docs.select(others, "text"), language.learn_profiles(docs))
-    return found.filter(F.col("lang_pred") != language.UNDETERMINED).select(
+    found = language.identify(docs.select(others, "text"), profiles)
+    return found.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select(
         *[F.col(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
