@@ -1,14 +1,17 @@
-"""Language-model scores by logistic mixing of hashed-context bit predictors.
+"""Language-model scores from the words before and from mixed bit predictors.
 
-A text is its words in lower case, each followed by a space, and an end mark. The model
-predicts it bit by bit. Each predictor looks at another stretch of the word so far and has,
+A text is its words in lower case, each followed by a space, and an end mark. A word's chance
+comes from what followed the same two words in the training texts, with a part left for what
+followed the last of them, and of that a part for the word's spelling (absolute discounting).
+
+The spelling is predicted bit by bit. Each predictor looks at another stretch of the word so far and has,
 for the hash of what it sees, how often a 0 and a 1 followed in the training texts. Their
 log-odds are added with weights that depend on how many predictors know their context and
 on the place of the bit. A last table corrects the result by how such predictions turned out.
 Weights and corrections are learned online, one small batch after another.
 
-Contexts end at the word's start. So a word's probability is worked out once per block of
-text, and the training counts follow from the corpus's word counts.
+The spelling's contexts end at the word's start. So it is rated once per different word, and
+its training counts follow from the corpus's word counts.
 """
 
 from __future__ import annotations
@@ -17,19 +20,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.storage import saved
-from churnwise.llm.words import mix, text_groups
+from churnwise.llm.words import SPACE_SEPARATED, Words, mix, text_bytes, text_groups
 
 #: How many bytes before the next one a predictor sees; the last sees the whole word so far.
 REACH = (1, 2, 3, 5, 1 << 30)
 SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
 END = b"\n"
-#: Of the corpus's words, so many of the most frequent are looked up in memory, others by a join.
-FREQUENT = 1 << 18
+_START_HASH, _END_HASH = np.uint64(1), np.uint64(2)
+_TRIPLE = ["triple", "pair", "before", "word"]
 _PRIOR = 0.3
 _STEPS = 33
 
@@ -74,11 +77,13 @@ class _Bits:
 
 @dataclass
 class Model:
-    """odds: each predictor's log-odds by slot; weights by known predictors and bit; corrections by both and log-odds."""
+    """odds: each predictor's log-odds by slot; weights by known predictors and bit; corrections by both and log-odds;
+    triples: how often each word followed which two."""
 
     odds: np.ndarray
     weights: np.ndarray
     corrections: np.ndarray
+    triples: DataFrame | None = None
 
     def log10(self, words: list[bytes]) -> np.ndarray:
         """The log10 probability of each word."""
@@ -151,6 +156,43 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _sequences(texts: DataFrame) -> DataFrame:
+    """Each word of columns `text_hash` and `text` and each end mark, with hashes of what stands before it:
+    the word before, the pair of words before, and that pair with the word itself as `triple`."""
+    def find(batches):
+        for batch in batches:
+            for part in text_groups(batch, "text"):
+                words = Words(*text_bytes(part.column("text")), SPACE_SEPARATED, lower=True)
+                ends = words.bounds[1:]
+                word = np.insert(words.hashes, ends, _END_HASH)
+                owner = np.insert(words.owners, ends, np.arange(len(part)))
+                first = np.ones(len(word), bool)
+                first[1:] = owner[1:] != owner[:-1]
+                before = np.where(first, _START_HASH, np.roll(word, 1))
+                pair = mix(mix(np.where(first, _START_HASH, np.roll(before, 1))) + before)
+                yield pa.record_batch([part.column("text_hash").take(pa.array(owner)),
+                                       *(pa.array(x.view(np.int64)) for x in (mix(pair + word), pair, before, word))],
+                                      names=["text_hash", *_TRIPLE])
+
+    return texts.select("text_hash", "text").mapInArrow(find, "text_hash long, triple long, pair long, before long, word long")
+
+
+def _rated(words: DataFrame, model: Model) -> DataFrame:
+    """Words by hash, with how often they were seen, their bytes and the log10 chance of their spelling."""
+    own = words.sparkSession.sparkContext.broadcast((model.odds, model.weights, model.corrections))
+
+    def rate(batches):
+        for batch in batches:
+            spelled = batch.column("word").to_pylist()
+            found = Words(*text_bytes(batch.column("word").cast(pa.string())), SPACE_SEPARATED, lower=True)
+            hashes = np.full(len(spelled), _END_HASH)
+            hashes[found.owners] = found.hashes
+            yield pa.record_batch([pa.array(hashes.view(np.int64)), batch.column("n"), pa.array([len(w) + (w != END) for w in spelled], pa.int64()),
+                                   pa.array(Model(*own.value).log10(spelled))], names=["word", "seen", "size", "chance"])
+
+    return words.select("word", "n").mapInArrow(rate, "word long, seen long, size long, chance double")
+
+
 def _slot_counts(counts: DataFrame) -> np.ndarray:
     """Zeros and ones seen in each predictor's slots. Tasks add up what they read, and then slot by slot."""
     shape = (len(REACH), 2, SLOTS)
@@ -197,70 +239,55 @@ def learn(texts: DataFrame, counts: DataFrame, mixing_texts: int = 300, seed: in
     chosen = [] if last is None else keyed.filter(F.col("turn") <= last).dropDuplicates(["turn"]).orderBy("turn").select("text").collect()
     words = [w for row in chosen for w in tokens(row["text"])]
     weights, corrections = _learn_mixing(slots, words, seed)
-    return Model(_log_odds(slots[:, 0], slots[:, 1]), weights, corrections)
+    triples = _sequences(texts.select("text", F.lit(0).cast("long").alias("text_hash"))).groupBy(*_TRIPLE).agg(F.count("*").alias("n"))
+    return Model(_log_odds(slots[:, 0], slots[:, 1]), weights, corrections, saved(triples, "triples"))
+
+
+def _discounted(lower: Column, n: Column, total: Column, kinds: Column, discount: float) -> Column:
+    """log10 of a word's chance after a context: its share of what followed there, each kind of follower
+    reduced by the discount, which is dealt out by `lower`, the log10 chance in the shorter context."""
+    rest = F.lit(discount) * kinds / total
+    return (F.when(total.isNull(), lower).when(n == 0, F.log10(rest) + lower)
+            .otherwise(F.log10((n - discount) / total + rest * F.pow(F.lit(10.0), lower))))
+
+
+def _discount(counts: DataFrame) -> float:
+    """How much more often followers were seen than to be expected, by those seen once and twice."""
+    once, twice = counts.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    return min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
+
+
+def _followers(counts: DataFrame, context: str) -> DataFrame:
+    return counts.filter("n > 0").groupBy(context).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
 
 
 def score(docs: DataFrame, model: Model, counts: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per document: id, n_tokens, n_known, train_tokens, base_score, score and bits_per_byte.
 
-    score is the model's log10 probability of the text. base_score is that of a unigram model with
-    one added to each count and to the number of different tokens. A null text is empty: just
-    the end mark. Rows with the same id are scored by their own texts.
+    score is the model's log10 probability of the text in its own word order. base_score is that
+    of a unigram model with one added to each count and to the number of different tokens. A null
+    text is empty: just the end mark. Rows with the same id are scored by their own texts.
     """
-    spark = docs.sparkSession
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    own = spark.sparkContext.broadcast(model)
-
-    def rate(batches):
-        for batch in batches:
-            chances = own.value.log10(batch.column("word").to_pylist())
-            yield pa.record_batch([*batch.columns, pa.array(chances)], names=["word", "n", "chance"])
-
-    top = saved(counts.orderBy(F.desc("n"), "word").limit(FREQUENT), "frequent").repartition("word").mapInArrow(
-        rate, "word binary, n long, chance double").filter(F.col("word") != F.lit(END)).toArrow()
-    ends = counts.filter(F.col("word") == F.lit(END)).agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
-    # words hold no white space, so one string takes them all; a last entry stands for words that aren't there
-    shared = spark.sparkContext.broadcast((b" ".join(top.column("word").to_pylist()), np.array([*top.column("n").to_pylist(), ends, 0]),
-                                           np.array([*top.column("chance").to_pylist(), model.log10([END])[0], 0.0])))
-    del top
-    everything = distinct <= FREQUENT
-    kind = "id long, text_hash long, n_tokens long, n_known long, base double, score double, bytes long, rare array<struct<word:binary,n:long>>"
-    schema = pa.schema([("id", pa.int64()), ("text_hash", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                        ("base", pa.float64()), ("score", pa.float64()), ("bytes", pa.int64()),
-                        ("rare", pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))])
-
-    def measure(batches):
-        known_words, times_seen, chance = shared.value
-        frequent = {word: k for k, word in enumerate([*known_words.split(), END])}
-        for batch in batches:
-            for part in text_groups(batch, "text"):
-                number: dict[bytes, int] = {}
-                texts = [[number.setdefault(w, len(number)) for w in tokens(t.as_py())] for t in part.column("text")]
-                words = list(number)
-                place = np.array([frequent.get(w, -1) for w in words])
-                found, chances = times_seen[place], np.zeros(len(words))
-                chances[place >= 0] = chance[place[place >= 0]]
-                chances[place < 0] = own.value.log10([words[k] for k in np.flatnonzero(place < 0)])
-                sizes = np.array([len(w) + (w != END) for w in words])
-                rows = []
-                for doc, text_hash, ids in zip(part.column("id").to_pylist(), part.column("text_hash").to_pylist(), texts, strict=True):
-                    ids = np.array(ids)
-                    known = found[ids]
-                    rare, times = np.unique(ids[known == 0], return_counts=True) if not everything else ((), ())
-                    rows.append((doc, text_hash, len(ids), int((known > 0).sum()), float(np.log10(known + 1.0).sum()),
-                                 float(chances[ids].sum()), int(sizes[ids].sum()),
-                                 [{"word": words[k], "n": int(n)} for k, n in zip(rare, times, strict=True)]))
-                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
-
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_hash"),
                        F.col(text_column).alias("text"))
-    scored = saved(rows.mapInArrow(measure, kind), "scores")
-    by_text = scored.dropDuplicates(["id", "text_hash"]).select("id", "text_hash", F.explode("rare").alias("w"))
-    more = by_text.select("id", "text_hash", F.col("w.word").alias("word"), F.col("w.n").alias("times")).join(
-        counts, "word").groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
-        F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1.0)).alias("gain"))
-    joined = scored.drop("rare").join(more, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
-    return joined.select(
-        "id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("gain", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
+    asked = word_counts(rows.select("text")).select("word").join(counts, "word", "left").fillna(0, ["n"])
+    words = saved(_rated(asked, model), "words")
+    found = _sequences(rows)
+    triples = saved(model.triples.unionByName(found.select(*_TRIPLE).distinct().withColumn("n", F.lit(0).cast("long")))
+                    .groupBy(*_TRIPLE).agg(F.sum("n").alias("n")), "triples")
+    pairs = saved(triples.groupBy("before", "word").agg(F.sum("n").alias("n")), "pairs")
+    after_one = pairs.join(words, "word").join(_followers(pairs, "before"), "before", "left").select(
+        "before", "word", "seen", "size", _discounted(F.col("chance"), F.col("n"), F.col("total"), F.col("kinds"), _discount(pairs)).alias("chance"))
+    after_two = triples.join(after_one, ["before", "word"]).join(_followers(triples, "pair"), "pair", "left").select(
+        "triple", "seen", "size", _discounted(F.col("chance"), F.col("n"), F.col("total"), F.col("kinds"), _discount(triples)).alias("chance"))
+    sums = found.select("text_hash", "triple").join(after_two, "triple").groupBy("text_hash").agg(
+        F.count("*").alias("n_tokens"), F.count_if(F.col("seen") > 0).alias("n_known"), F.sum(F.log10(F.col("seen") + 1.0)).alias("base"),
+        F.sum("chance").alias("score"), F.sum("size").alias("bytes"))
+    copies = rows.groupBy("text_hash").agg(F.count("*").alias("copies"))  # each copy of a text has added to its sums
+    each = sums.join(copies, "text_hash").select("text_hash", *[(F.col(c) / F.col("copies")).alias(c) for c in sums.columns[1:]])
+    return rows.drop("text").join(each, "text_hash").select(
+        "id", F.col("n_tokens").cast("long").alias("n_tokens"), F.col("n_known").cast("long").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
         "score", (-F.col("score") * float(np.log2(10)) / F.col("bytes")).alias("bits_per_byte"))

@@ -215,6 +215,23 @@ def test_languages_quality_and_likelihood_on_held_out_texts(spark):
     assert rated < 3.5  # letters alone take about 8 bits each
 
 
+def test_likelihood_depends_on_word_order(spark):
+    rng = random.Random(6)
+    follows = {w: rng.sample("abcdefghijklmnop", 2) for w in "abcdefghijklmnop"}
+    def text(n):
+        words = [rng.choice("abcdefghijklmnop")]
+        while len(words) < n:
+            words.append(rng.choice(follows[words[-1]]))
+        return words
+    texts = spark.createDataFrame([(" ".join(text(50)),) for _ in range(60)], "text string")
+    fluent = [text(50) for _ in range(10)]
+    made = [(k, " ".join(w)) for k, w in enumerate(fluent)] + [(100 + k, " ".join(rng.sample(w, 50))) for k, w in enumerate(fluent)]
+    counts = mixing.word_counts(texts)
+    found = {r.id: r for r in mixing.score(spark.createDataFrame(made + made[:1], "doc_id long, text string"), mixing.learn(texts, counts), counts).collect()}
+    assert len(found) == 20 and all(r.n_tokens == r.n_known == 51 for r in found.values())
+    assert all(found[k].score > found[100 + k].score + 10 for k in range(10))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert repeats.remove_repeats(none).count() == 0
