@@ -5,10 +5,11 @@ comes from what followed the same two words in the training texts, with a part l
 followed the last of them, and of that a part for the word's spelling (absolute discounting).
 
 The spelling is predicted bit by bit. Each predictor looks at another stretch of the word so far and has,
-for the hash of what it sees, how often a 0 and a 1 followed in the training texts. Their
+for the 64-bit hash of what it sees, how often a 0 and a 1 followed in the training texts. Their
 log-odds are added with weights that depend on how many predictors know their context and
 on the place of the bit. A last table corrects the result by how such predictions turned out.
-Weights and corrections are learned online, one small batch after another.
+Weights and corrections are learned online, one small batch after another. The counts are a
+table that grows with the corpus; blocks of words are joined to those of their contexts.
 
 The spelling's contexts end at the word's start. So it is rated once per different word, and
 its training counts follow from the corpus's word counts.
@@ -24,12 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.storage import saved
-from churnwise.llm.words import SPACE_SEPARATED, Words, mix, text_bytes, text_groups
+from churnwise.llm.words import SPACE_SEPARATED, Words, changes, mix, text_bytes, text_groups
 
 #: How many bytes before the next one a predictor sees; the last sees the whole word so far.
 REACH = (1, 2, 3, 5, 1 << 30)
-SLOT_BITS = 20
-SLOTS = 1 << SLOT_BITS
+#: Words whose contexts are looked up together, in one task.
+BLOCK_WORDS = 1 << 15
 END = b"\n"
 _START_HASH, _END_HASH = np.uint64(1), np.uint64(2)
 _TRIPLE = ["triple", "pair", "before", "word"]
@@ -42,8 +43,8 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-class _Bits:
-    """Every bit of some words, each followed by a space: slots of its contexts, value and word."""
+class _Bytes:
+    """The bytes of some words, each followed by a space: what every predictor sees before them, and their word."""
 
     def __init__(self, words: list[bytes]):
         ended = [w if w == END else w + b" " for w in words]
@@ -62,46 +63,61 @@ class _Bits:
         total = np.zeros(len(data) + 1, np.uint64)  # the whole word so far, by place and byte
         np.cumsum(mix(letters + (at - start).astype(np.uint64)), out=total[1:])
         contexts[-1] = mix(total[at] - total[start])
-        self.contexts = (contexts >> np.uint64(32)).astype(np.uint32)
+        self.contexts = mix(contexts + np.arange(len(REACH), dtype=np.uint64)[:, None])
         self.data, self.word = data, np.repeat(np.arange(len(words)), sizes)
 
-    def __iter__(self):
-        """For each of the 8 bits: slots (predictor x byte) and the bits."""
-        node = np.ones(len(self.data), np.uint32)
+
+class _Counts:
+    """How often each byte followed a context."""
+
+    def __init__(self, contexts: np.ndarray, followers: np.ndarray, times: np.ndarray):
+        self.contexts, number = np.unique(contexts, return_inverse=True)
+        keys = number * 256 + followers
+        order = np.argsort(keys)
+        self.keys, self.sums = keys[order], np.append(0, np.cumsum(times[order]))
+
+    def bits(self, data: _Bytes):
+        """For each of the 8 bits: zeros and ones seen (predictor x byte), and the bits."""
+        number = np.searchsorted(self.contexts, data.contexts)
+        if len(self.contexts):
+            number[self.contexts[np.minimum(number, len(self.contexts) - 1)] != data.contexts] = len(self.contexts)
+        first = number * 256
+        below, above = (self.sums[np.searchsorted(self.keys, first + k)] for k in (0, 256))
         for place in range(8):
-            slots = ((self.contexts + node * np.uint32(0x9E3779B1)) * np.uint32(0x85EBCA6B)) >> np.uint32(32 - SLOT_BITS)
-            bit = (self.data >> (7 - place)) & 1
-            yield slots, bit
-            node = node * np.uint32(2) + bit
+            bit = (data.data >> (7 - place)) & 1
+            start = data.data.astype(np.int64) >> (8 - place) << (8 - place)
+            middle = self.sums[np.searchsorted(self.keys, first + start + (1 << (7 - place)))]
+            yield middle - below, above - middle, bit
+            below, above = np.where(bit, middle, below), np.where(bit, above, middle)
 
 
 @dataclass
 class Model:
-    """odds: each predictor's log-odds by slot; weights by known predictors and bit; corrections by both and log-odds;
-    triples: how often each word followed which two."""
+    """weights by known predictors and bit; corrections by both and log-odds; letters: how often each byte
+    followed a predictor's context; triples: how often each word followed which two."""
 
-    odds: np.ndarray
     weights: np.ndarray
     corrections: np.ndarray
-    triples: DataFrame | None = None
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word."""
-        out, at = np.zeros(len(words)), 0
-        while at < len(words):  # a few thousand words at a time, or one long one
-            until, size = at + 1, len(words[at])
-            while until < len(words) and size + len(words[until]) < 1 << 15:
-                size += len(words[until])
-                until += 1
-            bits = _Bits(words[at:until])
-            total = np.zeros(len(bits.data))
-            for place, (slots, bit) in enumerate(bits):
-                odds = np.stack([row[s] for row, s in zip(self.odds, slots, strict=True)])
-                _, _, chance = _predict(odds, place, self.weights, self.corrections)
-                total += np.log10(np.where(bit, chance, 1 - chance))
-            out[at:until] = np.bincount(bits.word, total, until - at)
-            at = until
-        return out
+    letters: DataFrame
+    triples: DataFrame
+
+
+def _log10(words: list[bytes], counts: _Counts, weights: np.ndarray, corrections: np.ndarray) -> np.ndarray:
+    """The log10 probability of each word's spelling."""
+    out, at = np.zeros(len(words)), 0
+    while at < len(words):  # a few thousand words at a time, or one long one
+        until, size = at + 1, len(words[at])
+        while until < len(words) and size + len(words[until]) < 1 << 15:
+            size += len(words[until])
+            until += 1
+        data = _Bytes(words[at:until])
+        total = np.zeros(len(data.data))
+        for place, (zeros, ones, bit) in enumerate(counts.bits(data)):
+            _, _, chance = _predict(_log_odds(zeros, ones), place, weights, corrections)
+            total += np.log10(np.where(bit, chance, 1 - chance))
+        out[at:until] = np.bincount(data.word, total, until - at)
+        at = until
+    return out
 
 
 def _predict(odds: np.ndarray, place: int, weights: np.ndarray, corrections: np.ndarray):
@@ -117,17 +133,19 @@ def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.log((ones + _PRIOR) / (zeros + _PRIOR)).astype(np.float32)
 
 
-def _learn_mixing(counts: np.ndarray, words: list[bytes], seed: int, rate: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
-    """Learn from a sequence of training words, each judged by the counts without itself."""
+def _untrained() -> tuple[np.ndarray, np.ndarray]:
     kinds = len(REACH)
-    weights = np.full((kinds + 1, 8, kinds), 0.3)
     centres = 1 / (1 + np.exp(-(np.arange(_STEPS) * (24 / (_STEPS - 1)) - 12)))
-    corrections = np.tile(centres, (kinds + 1, 8, 1))
+    return np.full((kinds + 1, 8, kinds), 0.3), np.tile(centres, (kinds + 1, 8, 1))
+
+
+def _learn_mixing(counts: _Counts, words: list[bytes], seed: int, rate: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
+    """Learn from different training words, each judged by the counts without one occurrence of itself."""
+    weights, corrections = _untrained()
     squares = np.full_like(weights, 1e-3)
     order = np.random.default_rng(seed).permutation(len(words))
     for at in range(0, len(order), 64):
-        for place, (slots, bit) in enumerate(_Bits([words[k] for k in order[at:at + 64]])):
-            zeros, ones = (np.stack([c[s] for c, s in zip(counts[:, side], slots, strict=True)]) for side in (0, 1))
+        for place, (zeros, ones, bit) in enumerate(counts.bits(_Bytes([words[k] for k in order[at:at + 64]]))):
             odds = _log_odds(np.maximum(zeros - (bit == 0), 0), np.maximum(ones - (bit == 1), 0))
             known, step, _ = _predict(odds, place, weights, corrections)
             mixed = np.clip(np.einsum("kn,nk->n", odds, weights[known, place]), -11.9, 11.9)
@@ -177,70 +195,81 @@ def _sequences(texts: DataFrame) -> DataFrame:
     return texts.select("text_hash", "text").mapInArrow(find, "text_hash long, triple long, pair long, before long, word long")
 
 
-def _rated(words: DataFrame, model: Model) -> DataFrame:
-    """Words by hash, with how often they were seen, their bytes and the log10 chance of their spelling."""
-    own = words.sparkSession.sparkContext.broadcast((model.odds, model.weights, model.corrections))
-
-    def rate(batches):
+def _letters(counts: DataFrame) -> DataFrame:
+    """How often each byte followed each predictor's context: context, follower and n."""
+    def count(batches):
         for batch in batches:
-            spelled = batch.column("word").to_pylist()
-            found = Words(*text_bytes(batch.column("word").cast(pa.string())), SPACE_SEPARATED, lower=True)
-            hashes = np.full(len(spelled), _END_HASH)
-            hashes[found.owners] = found.hashes
-            yield pa.record_batch([pa.array(hashes.view(np.int64)), batch.column("n"), pa.array([len(w) + (w != END) for w in spelled], pa.int64()),
-                                   pa.array(Model(*own.value).log10(spelled))], names=["word", "seen", "size", "chance"])
+            words, times = batch.column("word").to_pylist(), batch.column("n").to_numpy()
+            for at in range(0, len(words), 10_000):
+                data = _Bytes(words[at:at + 10_000])
+                weight = times[at:at + 10_000][data.word]
+                for contexts in data.contexts:
+                    order = np.lexsort((data.data, contexts))
+                    new = changes(contexts[order], data.data[order])
+                    yield pa.record_batch([pa.array(contexts[order][new].view(np.int64)), pa.array(data.data[order][new].astype(np.int32)),
+                                           pa.array(np.add.reduceat(weight[order], new))], names=["context", "follower", "n"])
 
-    return words.select("word", "n").mapInArrow(rate, "word long, seen long, size long, chance double")
+    return counts.mapInArrow(count, "context long, follower int, n long").groupBy("context", "follower").agg(F.sum("n").alias("n"))
 
 
-def _slot_counts(counts: DataFrame) -> np.ndarray:
-    """Zeros and ones seen in each predictor's slots. Tasks add up what they read, and then slot by slot."""
-    shape = (len(REACH), 2, SLOTS)
+def _by_block(words: DataFrame, letters: DataFrame, use, schema: str) -> DataFrame:
+    """Call use(words, their counts as _Counts) for blocks of different words: each gets just the contexts it has."""
+    blocks = words.count() // BLOCK_WORDS + 1
+    words = words.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(blocks)))
 
-    def add(batches):
-        total = np.zeros(shape, np.float32)
+    def ask(batches):
         for batch in batches:
-            words, times = batch.column("word").to_pylist(), batch.column("n").to_numpy().astype(float)
-            for at in range(0, len(words), 10_000):
-                bits = _Bits(words[at:at + 10_000])
-                weight = times[at:at + 10_000][bits.word]
-                for slots, bit in bits:
-                    for k, row in enumerate(slots):
-                        np.add.at(total[k].reshape(-1), row.astype(np.int64) + bit.astype(np.int64) * SLOTS, weight.astype(np.float32))
-        yield pa.record_batch([pa.array(range(len(REACH)), pa.int32()),
-                               pa.array([pa.compress(x.tobytes(), "zstd", asbytes=True) for x in total], pa.binary())],
-                              names=["predictor", "counts"])
-
-    def merge(batches):
-        total = {}
-        for batch in batches:
-            for k, data in zip(batch.column("predictor").to_pylist(), batch.column("counts"), strict=True):
-                own = np.frombuffer(pa.decompress(data.as_buffer(), 8 * SLOTS, "zstd"), np.float32)
-                total[k] = total[k] + own if k in total else own
-        for k, own in total.items():
-            yield pa.record_batch([pa.array([k], pa.int32()), pa.array([pa.compress(own.tobytes(), "zstd", asbytes=True)], pa.binary())],
-                                  names=["predictor", "counts"])
-
-    fields, out = "predictor int, counts binary", np.zeros(shape, np.float32)
-    for row in counts.mapInArrow(add, fields).repartition("predictor").mapInArrow(merge, fields).toLocalIterator():
-        out[row["predictor"]] = np.frombuffer(pa.decompress(row["counts"], 8 * SLOTS, "zstd"), np.float32).reshape(2, SLOTS)
-    return out
+            block = batch.column("block").to_numpy()
+            data = _Bytes(batch.column("word").to_pylist())
+            for contexts in data.contexts:
+                order = np.lexsort((contexts, block[data.word]))
+                new = order[changes(block[data.word][order], contexts[order])]
+                yield pa.record_batch([pa.array(block[data.word][new]), pa.array(contexts[new].view(np.int64))], names=["block", "context"])
+
+    found = words.select("word", "block").mapInArrow(ask, "block long, context long").distinct().join(letters, "context")
+
+    def call(own: pa.Table, seen: pa.Table) -> pa.Table:
+        return use(own, _Counts(seen.column("context").to_numpy().view(np.uint64), seen.column("follower").to_numpy().astype(np.int64),
+                                seen.column("n").to_numpy()))
+
+    return words.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(call, schema)
+
+
+def _rated(words: DataFrame, model: Model) -> DataFrame:
+    """Words by hash, with how often they were seen, their bytes and the log10 chance of their spelling."""
+    weights, corrections = model.weights, model.corrections
+
+    def rate(own, counts):
+        spelled = own.column("word").to_pylist()
+        found = Words(*text_bytes(pa.array(spelled, pa.binary()).cast(pa.string())), SPACE_SEPARATED, lower=True)
+        hashes = np.full(len(spelled), _END_HASH)
+        hashes[found.owners] = found.hashes
+        return pa.table({"word": hashes.view(np.int64), "seen": own.column("n"), "size": pa.array([len(w) + (w != END) for w in spelled], pa.int64()),
+                         "chance": _log10(spelled, counts, weights, corrections)})
+
+    return _by_block(words.select("word", "n"), model.letters, rate, "word long, seen long, size long, chance double")
 
 
-def learn(texts: DataFrame, counts: DataFrame, mixing_texts: int = 300, seed: int = 3) -> Model:
+def learn(texts: DataFrame, counts: DataFrame, seed: int = 3) -> Model:
     """Learn from a column `text` and its word counts.
 
-    mixing_texts: how many texts, those with the smallest hashes, the mixing weights are
-    learned on, as that runs in one process. The predictors' counts cover all texts.
+    Mixing weights and corrections are learned on each block of different words, and averaged.
     """
-    slots = _slot_counts(counts)
-    keyed = texts.withColumn("turn", F.xxhash64("text", F.lit(seed)))
-    last = keyed.select("turn").distinct().orderBy("turn").limit(mixing_texts).agg(F.max("turn")).first()[0]
-    chosen = [] if last is None else keyed.filter(F.col("turn") <= last).dropDuplicates(["turn"]).orderBy("turn").select("text").collect()
-    words = [w for row in chosen for w in tokens(row["text"])]
-    weights, corrections = _learn_mixing(slots, words, seed)
+    letters = saved(_letters(counts), "letters")
+
+    def fit(own, seen):
+        words = sorted(own.column("word").to_pylist())
+        values = np.concatenate([x.ravel() for x in _learn_mixing(seen, words, seed)])
+        return pa.table({"place": np.arange(len(values)), "value": values, "words": np.full(len(values), len(words))})
+
+    learned = _by_block(counts.select("word"), letters, fit, "place long, value double, words long").groupBy("place").agg(
+        (F.sum(F.col("value") * F.col("words")) / F.sum("words")).alias("value")).orderBy("place").collect()
+    weights, corrections = _untrained()
+    if learned:
+        values = np.array([row["value"] for row in learned])
+        weights, corrections = values[:weights.size].reshape(weights.shape), values[weights.size:].reshape(corrections.shape)
     triples = _sequences(texts.select("text", F.lit(0).cast("long").alias("text_hash"))).groupBy(*_TRIPLE).agg(F.count("*").alias("n"))
-    return Model(_log_odds(slots[:, 0], slots[:, 1]), weights, corrections, saved(triples, "triples"))
+    return Model(weights, corrections, letters, saved(triples, "triples"))
 
 
 def _discounted(lower: Column, n: Column, total: Column, kinds: Column, discount: float) -> Column:
@@ -271,7 +300,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, id_column: str = "do
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_hash"),
                        F.col(text_column).alias("text"))
-    asked = word_counts(rows.select("text")).select("word").join(counts, "word", "left").fillna(0, ["n"])
+    asked = saved(word_counts(rows.select("text")).select("word").join(counts, "word", "left").fillna(0, ["n"]), "asked")
     words = saved(_rated(asked, model), "words")
     found = _sequences(rows)
     triples = saved(model.triples.unionByName(found.select(*_TRIPLE).distinct().withColumn("n", F.lit(0).cast("long")))

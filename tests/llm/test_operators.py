@@ -232,6 +232,16 @@ def test_likelihood_depends_on_word_order(spark):
     assert all(found[k].score > found[100 + k].score + 10 for k in range(10))
 
 
+def test_letter_counts_of_many_words_are_exact(spark):
+    rng = random.Random(7)
+    words = sorted({"".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(3, 8))).encode() for _ in range(40_000)})
+    table = mixing._letters(spark.createDataFrame([(w, 1) for w in words], "word binary, n long")).toArrow()
+    counts = mixing._Counts(table.column("context").to_numpy().view(np.uint64), table.column("follower").to_numpy().astype(np.int64), table.column("n").to_numpy())
+    begins = Counter(w[:k] for w in words for k in range(len(w) + 1))
+    zeros, ones, _ = next(counts.bits(mixing._Bytes(words)))
+    assert (zeros + ones)[-1].tolist() == [begins[w[:k]] for w in words for k in range(len(w) + 1)]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert repeats.remove_repeats(none).count() == 0
