@@ -28,51 +28,31 @@ from pyspark.sql import functions as F
 from churnwise.llm.storage import saved
 
 #: How byte-level BPE vocabularies of this family split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 END_OF_TEXT = "<|endoftext|>"
-#: A single space between two other characters that aren't white space. A new token
-#: always starts there, so the parts can be encoded on their own.
-_WORD_GAP = re.compile(r" (?<=\S )(?=\S)")
-#: Words whose ids a task remembers.
-_REMEMBERED = 120_000
-
-
-class _Encoder(dict):
-    """Word -> its token ids as little-endian 32-bit bytes, encoded when first met."""
-
-    def __init__(self, encoding, before: str):
-        super().__init__()
-        self._encoding, self._before = encoding, before
-
-    def __missing__(self, word: str) -> bytes:
-        found = np.array(self._encoding.encode(self._before + word, allowed_special="all"), "<u4").tobytes()
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        if len(word) < 100:
-            self[word] = found
-        return found
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: A very long stretch of white space without its last character, which goes with the word that follows.
+_WIDE_GAP = re.compile(f"([{_SPACE}]{{10000,}})(?=[{_SPACE}][^{_SPACE}])")
 
 
 @lru_cache(maxsize=1)
-def _encoders(ranks_file: str) -> tuple[_Encoder, _Encoder]:
+def _encoding(ranks_file: str):
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding(os.path.basename(ranks_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                                 special_tokens={END_OF_TEXT: len(ranks)})
-    return _Encoder(encoding, ""), _Encoder(encoding, " ")
+    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def token_ids(text: str | None, ranks_file: str) -> bytes:
     """Token ids of a whole text as little-endian 32-bit integers."""
-    if not text:
-        return b""
-    first, later = _encoders(ranks_file)
-    words = text.split(" ")
-    if len(words) != len(text.split()):  # other white space: cut only where it is safe
-        words = _WORD_GAP.split(text)
-    return first[words[0]] + b"".join(map(later.__getitem__, words[1:]))
+    encoding = _encoding(ranks_file)
+    try:
+        parts = [encoding.encode_to_numpy(text or "", allowed_special="all")]
+    except ValueError:  # the split pattern can't look ahead over so much white space
+        parts = [encoding.encode_to_numpy(part, allowed_special="all") for part in _WIDE_GAP.split(text)]
+    return b"".join(part.astype("<u4").tobytes() for part in parts)
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, end_id: int, capacity: int,

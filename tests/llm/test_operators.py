@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -139,6 +140,12 @@ def test_packing_is_gapless_and_cuts_only_long_documents(docs, rows):
     assert total == sum(len(plain.encode(t or "", add_special_tokens=False).ids) + 1 for _, t, *_ in rows)
     assert len(sequences) <= 1.02 * total / 64 + 2
     assert all(r.length == 64 for r in got if r.piece > 0)
+    want = []
+    for i, text, *_ in rows:
+        ids = plain.encode(text or "", add_special_tokens=False).ids + [2]
+        cuts = [0, *range((len(ids) - 1) % 64 + 1, len(ids) + 1, 64)]
+        want += [(str(i), k, a, zlib.crc32(np.array(ids[a:b], "<u4").tobytes())) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))]
+    assert sorted((str(r.doc_id), r.piece, r.start, r.ids_crc32) for r in got) == sorted(want)
 
 
 def test_packing_plan_uses_every_piece_once():
