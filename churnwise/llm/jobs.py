@@ -79,8 +79,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from the labelled ones that aren't held out."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(id_remainder("doc_id", 5) == 0, F.lit(False))
-    labels = _read(spark, data_dir, "labels").select("doc_id", "quality").filter("quality is not null")
-    model = quality.fit(docs.filter(~held_out).join(labels, "doc_id"))
+    labels = _read(spark, data_dir, "labels")
+    model = quality.fit(docs, labels.filter(id_remainder("doc_id", 5) != 0))
     found = quality.score(docs.withColumn("held_out", held_out), model)
     return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.storage import saved
 from churnwise.llm.words import SPACE_SEPARATED, Words, changes, mix, order_by, runs, text_bytes, text_groups
 
 BUCKETS = 1 << 16
@@ -68,29 +69,43 @@ def _sample_features(batches):
                                   names=["label", "buckets", "counts"])
 
 
-def fit(examples: DataFrame, text_column: str = "text", label_column: str = "quality", max_rows: int = 4000,
-        dimensions: int = 16, epochs: int = 8, rate: float = 0.5, seed: int = 7) -> Classifier:
-    """Learn from labelled documents. Rows without a label are left out.
+def training_texts(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int, id_column: str = "doc_id",
+                   text_column: str = "text", label_column: str = "quality") -> DataFrame:
+    """Columns text and label of at most max_rows labelled documents, chosen by a hash of their ids.
 
-    max_rows bounds the training set: of more rows, those with the smallest hash of text
-    and label are taken, whole texts and all. That keeps the gradient descent, which runs
-    in one process, at the same size for any corpus.
+    Only ids and labels are shuffled; texts are fetched for the chosen ids alone.
     """
-    rows = (examples.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
-            .filter("label is not null"))
-    keyed = rows.withColumn("turn", F.xxhash64("text", "label", F.lit(seed)))
-    last = keyed.select("turn").orderBy("turn").limit(max_rows).agg(F.max("turn")).first()[0]
-    if last is None:
-        return Classifier(np.zeros(BUCKETS), 0.0)
-    chosen = keyed.filter(F.col("turn") <= last).dropDuplicates(["turn"]).select("text", "label")
+    named = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).dropna().groupBy("id").agg(
+        F.max("label").alias("label"))
+    known = saved(named.join(docs.select(F.col(id_column).alias("id")), "id", "left_semi").withColumn(
+        "turn", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 40))), "labels")
+    # twice the expected share, so that not many more rows than are needed get sorted
+    share = (1 << 41) * max_rows // max(known.count(), 1)
+    chosen = known.filter(F.col("turn") <= share).orderBy("turn", "id").limit(max_rows).select("id", "label")
+    return (docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+            .join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text")).select("text", "label"))
+
+
+def fit(docs: DataFrame, labels: DataFrame, text_column: str = "text", label_column: str = "quality", id_column: str = "doc_id",
+        max_rows: int = 4000, dimensions: int = 16, epochs: int = 8, rate: float = 0.5, seed: int = 7) -> Classifier:
+    """Learn from documents that `labels` rates by id.
+
+    Labels that are null or have no document are left out. Of several labels for an id the
+    largest counts, of several texts the smallest.
+
+    max_rows bounds the training set: of more labelled documents, some are chosen by a hash of
+    their ids, whole texts and all. That keeps the gradient descent, which runs in one process,
+    at the same size for any corpus.
+    """
+    chosen = training_texts(docs, labels, max_rows, seed, id_column, text_column, label_column)
     found = chosen.mapInArrow(_sample_features, "label int, buckets binary, counts binary").collect()
     found.sort(key=lambda r: (r["label"], r["buckets"], r["counts"]))
-    examples_ = []
+    examples = []
     for row in found:
         counts = np.frombuffer(row["counts"], np.float32)
         if len(counts):
-            examples_.append((np.frombuffer(row["buckets"], np.uint16), counts / counts.sum(), row["label"]))
-    return _descend(examples_, dimensions, epochs, rate, seed)
+            examples.append((np.frombuffer(row["buckets"], np.uint16), counts / counts.sum(), row["label"]))
+    return _descend(examples, dimensions, epochs, rate, seed)
 
 
 def _descend(examples, dimensions: int, epochs: int, rate: float, seed: int) -> Classifier:

@@ -214,7 +214,7 @@ def test_languages_quality_and_likelihood_on_held_out_texts(spark):
     train, test = table.filter("doc_id < 200"), table.filter("doc_id >= 200")
     found = language.identify(test, language.learn_profiles(train)).collect()
     assert all(r.lang_pred == (r.lang if r.doc_id < 900 else "und") for r in found)
-    scores = quality.score(test, quality.fit(train)).filter("quality is not null").collect()
+    scores = quality.score(test, quality.fit(train, train)).filter("quality is not null").collect()
     assert sum((r.score >= 0.5) == (r.quality == 1) for r in scores) >= 0.95 * len(scores)
     texts = train.select("text")
     counts = mixing.word_counts(texts)
@@ -222,6 +222,23 @@ def test_languages_quality_and_likelihood_on_held_out_texts(spark):
     assert rated < 3.5  # letters alone take about 8 bits each
 
 
+def test_quality_learns_from_a_bounded_number_of_labelled_documents(spark):
+    docs = spark.createDataFrame([(k, f"text {k}", "clash") for k in range(300)] + [(1, "a second text", ""), (2, None, ""), (None, "x", "")],
+                                 "doc_id long, text string, label string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(0, 600, 2)] + [(1, 1), (1, 0), (3, None), (None, 1)], "doc_id long, quality int")
+    every = quality.training_texts(docs, labels, max_rows=1000, seed=1).collect()
+    want = {(f"text {k}", 0) for k in range(4, 300, 2)} | {("text 0", 0), ("a second text", 1), ("", 0)}
+    assert len(every) == len(want) and {tuple(r) for r in every} == want
+    some = quality.training_texts(docs, labels, max_rows=40, seed=1).collect()
+    assert len(some) == 40 and {tuple(r) for r in some} < want
+
+
+def test_texts_without_words_get_the_quality_score_of_the_bias(spark):
+    model = quality.Classifier(np.zeros(quality.BUCKETS), 0.7)
+    found = quality.score(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string"), model).collect()
+    assert [r.score for r in found] == [pytest.approx(1 / (1 + np.exp(-0.7)))] * 2
+
+
 def test_likelihood_depends_on_word_order(spark):
     rng = random.Random(6)
     follows = {w: rng.sample("abcdefghijklmnop", 2) for w in "abcdefghijklmnop"}
@@ -256,7 +273,7 @@ def test_empty_tables(spark, docs):
     assert packing.pack(none).count() == 0
     assert sharding.assign_shards(none).count() == 0
     assert language.identify(none, language.learn_profiles(none)).count() == 0
-    assert quality.score(none, quality.fit(none, label_column="component_id")).count() == 0
+    assert quality.score(none, quality.fit(none, none, label_column="component_id")).count() == 0
     counts = mixing.word_counts(none)
     assert mixing.score(none, mixing.learn(none.select("text"), counts), counts).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
