@@ -12,12 +12,16 @@ company or customer never concentrates unaggregated rows in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.functions.dates import TRAILING_WEEKS, as_timestamp, day_diff, window_start
-from churnwise.profiles import DEFAULT_AS_OF
+from churnwise.functions.numbers import false_if_null
+from churnwise.profiles import DEFAULT_AS_OF, WeeklyRule
 
 KEYS = ["company_id", "customer_id"]
 
@@ -102,43 +106,66 @@ def trailing_window_filter(weekly: DataFrame, as_of=DEFAULT_AS_OF,
     return weekly.where(F.col("week_end_date") >= F.lit(window_start(as_of, weeks)))
 
 
-def money_sum(df: DataFrame, column: str) -> Column:
-    """Exact sum of a money column, returned as double.
+def _money_parts(df: DataFrame, column: str) -> tuple[dict, Callable]:
+    """A money column as 64-bit integers that can be summed, and how their sums make a double.
 
     A decimal(p, s) sum widens beyond 18 digits, which Spark aggregates with
-    one arbitrary-precision value per update. Instead the sum is kept in
-    exact 64-bit integers: values of up to 18 digits are counted in their
-    smallest unit (value x 10^s always fits); wider values are split into an
-    integer part and a fraction in units of 10^-s, summed separately. The
-    total number of units is rebuilt once per group as a decimal and divided
+    one arbitrary-precision value per update. Instead a value is counted in its
+    smallest unit (value x 10^s), or as whole and fraction if it has more than 18 digits.
+    High and low 32 bits are summed apart, so no sum overflows below 2^31 rows.
+    The total number of units is rebuilt once per group as a decimal and divided
     by 10^s once: below 2^53 units as a correctly rounded double division
     (identical to casting the exact decimal sum), above it through the exact
     decimal.
     """
-    dtype = df.schema[column].dataType
+    dtype, c = df.schema[column].dataType, F.col(column)
     if not isinstance(dtype, T.DecimalType) or dtype.precision - dtype.scale > 18:
-        return F.sum(column).cast("double")
-    c = F.col(column)
-    scale = dtype.scale
-    wide = T.DecimalType(38, 0)
+        return {column: c}, lambda sums: sums[0].cast("double")
+    unit, wide = 10 ** dtype.scale, T.DecimalType(38, 0)
     if dtype.precision <= 18:
-        units = F.sum((c * F.lit(10 ** scale)).cast("bigint")).cast(wide)
+        whole, weight, rest = (c * F.lit(unit)).cast("bigint"), 1, []
     else:
-        whole = F.floor(c)
-        units = (F.sum(whole.cast("bigint")).cast(wide) * F.lit(10 ** scale)
-                 + F.sum(((c - whole) * F.lit(10 ** scale)).cast("bigint")).cast(wide)).cast(wide)
-    return (F.when(F.abs(units) < F.lit(2 ** 53), units.cast("double") / F.lit(float(10 ** scale)))
-            .otherwise((units / F.lit(10 ** scale)).cast("double")))
+        whole, weight = F.floor(c).cast("bigint"), unit
+        rest = [((c - F.floor(c)) * F.lit(unit)).cast("bigint")]
+    parts = [F.shiftright(whole, 32), whole.bitwiseAND(F.lit(2 ** 32 - 1)), *rest]
+    weights = [weight * 2 ** 32, weight, 1]
+
+    def as_double(sums: list) -> Column:
+        units = F.lit(0).cast(wide)
+        for total, times in zip(sums, weights):
+            units = (units + (total.cast(wide) * F.lit(times)).cast(wide)).cast(wide)
+        return (F.when(F.abs(units) < F.lit(2 ** 53), units.cast("double") / F.lit(float(unit)))
+                .otherwise((units / F.lit(unit)).cast("double")))
+
+    return {f"{column}_{k}": part for k, part in enumerate(parts)}, as_double
+
+
+def money_sum(df: DataFrame, column: str) -> Column:
+    """Exact sum of a money column, returned as double."""
+    parts, as_double = _money_parts(df, column)
+    return as_double([F.sum(part) for part in parts.values()])
+
+
+class _Sums:
+    """The four weekly columns as integers that can be summed in several steps."""
+
+    def __init__(self, weekly: DataFrame):
+        self.money = {c: _money_parts(weekly, c) for c in ("order_total", "discount_total")}
+        self.parts = {"order_count": F.col("order_count"), "loyalty_earned": F.col("loyalty_earned")}
+        for parts, _ in self.money.values():
+            self.parts |= parts
+
+    def totals(self, total: Callable = lambda name: F.sum(name)) -> list:
+        """The trailing sums, where total(name) sums an integer column of that name."""
+        made = {c: as_double([total(name) for name in parts]) for c, (parts, as_double) in self.money.items()}
+        return [total("order_count").alias("last12weeks_order_count"), made["order_total"].alias("last12weeks_order_total"),
+                made["discount_total"].alias("last12weeks_discount_total"), total("loyalty_earned").alias("last12weeks_loyalty_earned")]
 
 
 def sum_weekly_columns(df: DataFrame) -> list:
     """The four trailing sums. Money is summed exactly, then made double."""
-    return [
-        F.sum("order_count").alias("last12weeks_order_count"),
-        money_sum(df, "order_total").alias("last12weeks_order_total"),
-        money_sum(df, "discount_total").alias("last12weeks_discount_total"),
-        F.sum("loyalty_earned").alias("last12weeks_loyalty_earned"),
-    ]
+    sums = _Sums(df)
+    return sums.totals(lambda name: F.sum(sums.parts[name]))
 
 
 def trailing_totals(weekly: DataFrame, as_of=DEFAULT_AS_OF,
@@ -152,25 +179,57 @@ def trailing_totals(weekly: DataFrame, as_of=DEFAULT_AS_OF,
     return window.groupBy(*KEYS).agg(*sum_weekly_columns(window))
 
 
-def windowed_totals(weekly: DataFrame, report_dates: DataFrame, weeks: int = TRAILING_WEEKS) -> DataFrame:
-    """Trailing totals as of each `report_date` of `report_dates`, computed in one aggregation.
+def _paired_with_reports(weekly: DataFrame, report_dates: DataFrame, days_before: int, days_after: int) -> tuple[DataFrame, _Sums]:
+    """Sums per customer and week beside every report date that the week end lies around.
 
-    For report date D the window holds week ends from D - 7*weeks days to D,
-    both inclusive. Instead of one scan per date, each weekly row is paired
-    with every report date whose window contains it through a small
+    A week end W belongs to report date D from D - days_before to D + days_after, both inclusive.
+    Instead of one scan per date, weeks are paired with dates through a small
     (week_end_date -> report_date) table. That table is joined by broadcast,
     because its key (a date) has few values and a shuffle on it would put a
-    whole week in one task; it holds at most 7*weeks+1 rows per calendar day of
-    the history. Rows are shuffled by customer before they are paired, so each
-    travels once, and the sums per (report_date, customer) need no other shuffle.
+    whole week in one task; it holds at most days_before + days_after + 1 rows per calendar day of
+    the history. Rows are first summed per customer and week, so that a customer has one row a week
+    however often rows repeat. These are shuffled by customer before they are paired; sums per
+    (report_date, customer) need no other shuffle.
     """
-    span = 7 * weeks
+    sums = _Sums(weekly)
     pairs = (report_dates.select("report_date").where(F.col("report_date").isNotNull()).distinct()
              .select("report_date", F.explode(F.sequence(
-                 F.date_sub("report_date", span), F.col("report_date"))).alias("week_end_date")))
-    rows = weekly.select(*KEYS, "week_end_date", "order_count", "order_total", "discount_total", "loyalty_earned")
-    paired = rows.repartition(*KEYS).join(F.broadcast(pairs), "week_end_date")
-    return paired.groupBy("report_date", *KEYS).agg(*sum_weekly_columns(paired))
+                 F.date_sub("report_date", days_before), F.date_add("report_date", days_after))).alias("week_end_date")))
+    by_week = weekly.groupBy(*KEYS, "week_end_date").agg(*[F.sum(part).alias(name) for name, part in sums.parts.items()])
+    return by_week.repartition(*KEYS).join(F.broadcast(pairs), "week_end_date"), sums
+
+
+def windowed_totals(weekly: DataFrame, report_dates: DataFrame, weeks: int = TRAILING_WEEKS) -> DataFrame:
+    """Trailing totals as of each `report_date` of `report_dates`, computed in one aggregation.
+
+    For report date D the window holds week ends from D - 7*weeks days to D, both inclusive.
+    """
+    paired, sums = _paired_with_reports(weekly, report_dates, 7 * weeks, 0)
+    return paired.groupBy("report_date", *KEYS).agg(*sums.totals())
+
+
+def totals_with_outcome(weekly: DataFrame, report_dates: DataFrame, weeks: int = TRAILING_WEEKS,
+                        rule: WeeklyRule = WeeklyRule()) -> DataFrame:
+    """Trailing totals as of each report date D, with what each customer did in as many weeks after it.
+
+    `churned` is 1 if the weeks after D, up to D + 7*weeks days, hold no row of the customer, fewer
+    orders than the rule's limit or less spent than its limit; a sum of only NULLs is below no limit.
+    Only customers with a row in the trailing window are returned. Nothing but `churned` depends on rows after D.
+    """
+    span = 7 * weeks
+    paired, sums = _paired_with_reports(weekly, report_dates, span, span)
+    after = F.col("week_end_date") > F.col("report_date")
+    before = sums.totals(lambda name: F.sum(F.when(~after, F.col(name))))
+    orders, spent = sums.totals(lambda name: F.sum(F.when(after, F.col(name))))[:2]
+    churned = ((F.count_if(after) == 0) | false_if_null(orders < F.lit(rule.order_limit)) | false_if_null(spent < F.lit(rule.spend_limit)))
+    return (paired.groupBy("report_date", *KEYS).agg(*before, churned.cast("int").alias("churned"), F.count_if(~after).alias("_rows"))
+            .where("_rows > 0").drop("_rows"))
+
+
+def weeks_around(weekly: DataFrame, dates: list, weeks: int = TRAILING_WEEKS) -> DataFrame:
+    """The weekly rows that totals_with_outcome needs for these report dates; the bounds reach the scan."""
+    span = dt.timedelta(days=7 * weeks)
+    return weekly.where(F.col("week_end_date").between(min(dates) - span, max(dates) + span))
 
 
 def week_ends(weekly: DataFrame) -> DataFrame:

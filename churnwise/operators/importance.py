@@ -49,6 +49,28 @@ def top_factor_names(features, importances, k: int = 2) -> list:
     return [features[i] for i in order[:k]]
 
 
+def customer_factors(scored: DataFrame, model, keys, k: int = 2) -> DataFrame:
+    """The k features that drive each row's own churn probability.
+
+    scored holds `keys`, the model's features and its `churn_probability`. A feature's impact is that
+    probability minus the model's for the same row with just this feature at its training mean. Returns
+    one row per key and rank: feature, display_name, value, impact and churn_probability; greatest
+    impact first, ties in manifest order. Rows are scored again in place, so nothing is shuffled.
+    """
+    features = list(model.features)
+    rows = scored.select(*keys, *features, F.col("churn_probability").alias("_own"))
+    for i, (feature, mean) in enumerate(zip(features, model.scaler.means)):
+        moved = rows.withColumns({"_value": F.col(feature), feature: F.lit(mean)})
+        rows = (model.predict(moved).withColumns({f"_impact{i}": F.col("_own") - F.col("churn_probability"), feature: F.col("_value")})
+                .drop("_value", "churn_probability", "churn_prediction"))
+    found = F.array(*[F.struct((-F.col(f"_impact{i}")).alias("less"), F.lit(i).alias("position"), F.lit(f).alias("feature"),
+                               display_name(F.lit(f)).alias("display_name"), F.col(f).cast("double").alias("value"),
+                               F.col(f"_impact{i}").alias("impact")) for i, f in enumerate(features)])
+    return (rows.select(*keys, F.col("_own").alias("churn_probability"), F.posexplode(F.slice(F.sort_array(found), 1, k)).alias("place", "factor"))
+            .select(*keys, (F.col("place") + 1).alias("rank"), "factor.feature", "factor.display_name", "factor.value", "factor.impact",
+                    "churn_probability"))
+
+
 def fit_linear(train: DataFrame, profile_name: str, features, scaler: ScalerStats, label: str = "churned",
                weight_col: str | None = "_weight", c: float = 1.0) -> LinearModel:
     """Class-balanced, L2-penalised logistic regression on standardised features.

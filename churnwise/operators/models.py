@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -60,10 +60,15 @@ class ForestSettings:
     seed: int = 42
     features_per_split: int | None = None  # floor(sqrt(#features)) when None
     max_memory_mb: int = 1024
-    # Rows a leaf must hold; 1 grows trees fully. A fitted forest lives on the
-    # driver, so with noisy labels over very many rows raise this to bound
-    # the number of leaves.
+    # Rows a leaf must hold; 1 grows trees fully.
     min_rows_per_leaf: int = 1
+    # A fitted forest lives on the driver. With labels that features can't fully explain, a
+    # tree would get a leaf for almost every row; beyond so many rows, leaves must hold more.
+    max_leaves: int = 1 << 18
+
+    def for_rows(self, rows: int) -> "ForestSettings":
+        """These settings with leaves large enough that no tree has more than max_leaves."""
+        return replace(self, min_rows_per_leaf=max(self.min_rows_per_leaf, -(-rows // self.max_leaves)))
 
     def subset_for(self, n_features: int) -> str:
         k = self.features_per_split or max(1, math.isqrt(n_features))

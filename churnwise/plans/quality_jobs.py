@@ -325,3 +325,50 @@ def feature_drift(spark: SparkSession, data_dir: str, before: dt.datetime = dt.d
     return sides[0].join(sides[1], ["feature", "probability"]).select(
         "feature", "probability", "value_before", "value_after",
         (F.col("value_after") - F.col("value_before")).alias("shift"), "n_before", "n_after")
+
+
+#: The Monday on which the weekly history starts; customers from before it have orders that it lacks.
+WEEKLY_HISTORY_START = dt.datetime(2020, 12, 28)
+
+
+def summary_reconciliation(spark: SparkSession, data_dir: str, history_start: dt.datetime = WEEKLY_HISTORY_START) -> DataFrame:
+    """Customers whose lifetime summary and current weekly history disagree on orders or money.
+
+    The lifetime model trusts one table and the weekly model the other. Customers whose first order
+    is older than the weekly history are left out; those that only one table knows are kept.
+    """
+    current = ingest.read_current_weekly(spark, _upsert(spark, data_dir))
+    return reconcile(tables.summary(spark, data_dir), current, history_start)
+
+
+def reconcile(summary: DataFrame, weekly: DataFrame, history_start: dt.datetime) -> DataFrame:
+    """Customers of either table whose orders or money differ, compared exactly; NULL differs from every number.
+
+    A customer without weekly rows has 0 there, one without a summary row NULL.
+    """
+    keys = ["company_id", "customer_id"]
+    whole = summary.distinct().select(*keys, "earliest_tx_date", F.col("order_count").alias("summary_orders"),
+                                      F.col("order_total").alias("summary_total"))
+    weeks = weekly.groupBy(*keys).agg(F.sum("order_count").alias("weekly_orders"), F.sum("order_total").alias("weekly_total"),
+                                      F.lit(True).alias("has_weeks"))
+    none = F.col("has_weeks").isNull()
+    both = whole.join(weeks, keys, "full").where(
+        F.col("earliest_tx_date").isNull() | (F.col("earliest_tx_date") >= F.lit(history_start).cast("timestamp_ntz")))
+    both = both.withColumns({c: F.when(none, F.lit(0)).otherwise(F.col(c)).cast(weeks.schema[c].dataType) for c in ("weekly_orders", "weekly_total")})
+    differs = lambda a, b: F.coalesce(F.col(a) != F.col(b), F.lit(True))
+    return both.where(differs("summary_orders", "weekly_orders") | differs("summary_total", "weekly_total")).select(
+        *keys, "summary_orders", "weekly_orders", "summary_total", "weekly_total")
+
+
+SUMMARY_RECONCILIATION_SQL = "WITH w AS (" + WEEKLY_UPSERT_SQL + """),
+sums AS (SELECT company_id, customer_id, CAST(sum(order_count) AS BIGINT) AS weekly_orders,
+                CAST(sum(order_total) AS DECIMAL(28,2)) AS weekly_total FROM w GROUP BY ALL),
+s AS (SELECT DISTINCT * FROM customer_tx_summary)
+SELECT coalesce(s.company_id, sums.company_id) AS company_id, coalesce(s.customer_id, sums.customer_id) AS customer_id,
+       s.order_count AS summary_orders, CASE WHEN sums.company_id IS NULL THEN 0 ELSE weekly_orders END AS weekly_orders,
+       s.order_total AS summary_total, CASE WHEN sums.company_id IS NULL THEN 0 ELSE weekly_total END AS weekly_total
+FROM s FULL JOIN sums ON s.company_id = sums.company_id AND s.customer_id = sums.customer_id
+WHERE (s.earliest_tx_date IS NULL OR s.earliest_tx_date >= TIMESTAMP '2020-12-28')
+  AND (s.order_count IS NULL OR weekly_orders IS DISTINCT FROM s.order_count AND NOT (sums.company_id IS NULL AND s.order_count = 0)
+       OR s.order_total IS NULL OR weekly_total IS DISTINCT FROM s.order_total AND NOT (sums.company_id IS NULL AND s.order_total = 0))
+"""

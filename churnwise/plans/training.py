@@ -14,6 +14,8 @@ the jobs that need a model share it. Each such training has its own bundle.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -101,7 +103,7 @@ def train_profile(spark: SparkSession, labelled: DataFrame, profile: Profile, bu
     train = (split.where(F.col("split") == "train")
              .withColumn("_weight", F.when(F.col(LABEL) == 1, F.lit(weights[1])).otherwise(F.lit(weights[0]))))
     scaler = fit_scaler(train, features)
-    model = ForestModel.fit(train, profile.name, features, scaler, settings, weight_col="_weight", label=LABEL)
+    model = ForestModel.fit(train, profile.name, features, scaler, settings.for_rows(train_rows), weight_col="_weight", label=LABEL)
     model.save(spark, bundle_path)
     # Hold-out predictions feed both the confusion counts and the AUC.
     test = (model.predict(split.where(F.col("split") == "test")).select(LABEL, "churn_probability", "churn_prediction")
@@ -131,18 +133,34 @@ def weekly_labelled(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
     return lab.with_weekly_label(feat.trailing_totals(tables.weekly(spark, data_dir), as_of), WEEKLY.rule)
 
 
+def forecast_labelled(spark: SparkSession, data_dir: str, cutoff: dt.date) -> DataFrame:
+    """Trailing totals at the cutoff, labelled by what each customer did in the 12 weeks after it."""
+    dates = spark.createDataFrame([(cutoff,)], "report_date date")
+    return feat.totals_with_outcome(feat.weeks_around(tables.weekly(spark, data_dir), [cutoff]), dates).drop("report_date")
+
+
 _TRAINED: dict = {}
 
 
-def trained(spark: SparkSession, data_dir: str, profile_name: str, as_of=DEFAULT_AS_OF,
-            settings: ForestSettings = ForestSettings()) -> TrainingResult:
-    """The model of a profile trained on `data_dir`, trained once per application."""
-    table = {"lifetime": "customer_tx_summary", "weekly": "customer_tx_weekly"}[profile_name]
+def _once(spark: SparkSession, data_dir: str, name: str, table: str, profile: Profile, as_of, settings: ForestSettings,
+          labelled: Callable) -> TrainingResult:
     version = dataset_tag(repr((table_version(spark, tables.table_path(data_dir, table)), str(as_of), settings)))
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), profile_name, version)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), name, version)
     if key not in _TRAINED:
-        profile = {"lifetime": LIFETIME, "weekly": WEEKLY}[profile_name]
-        labelled = (lifetime_labelled if profile_name == "lifetime" else weekly_labelled)(spark, data_dir, as_of)
-        path = output_path(spark, data_dir, f"model_{profile_name}_{version}")
-        _TRAINED[key] = train_profile(spark, labelled, profile, path, settings)
+        path = output_path(spark, data_dir, f"model_{name}_{version}")
+        _TRAINED[key] = train_profile(spark, labelled(spark, data_dir, as_of), profile, path, settings)
     return _TRAINED[key]
+
+
+def trained(spark: SparkSession, data_dir: str, profile_name: str, as_of=DEFAULT_AS_OF,
+            settings: ForestSettings = ForestSettings()) -> TrainingResult:
+    """The model of a profile trained on `data_dir`, trained once per application."""
+    table, profile, labelled = {"lifetime": ("customer_tx_summary", LIFETIME, lifetime_labelled),
+                                "weekly": ("customer_tx_weekly", WEEKLY, weekly_labelled)}[profile_name]
+    return _once(spark, data_dir, profile_name, table, profile, as_of, settings, labelled)
+
+
+def trained_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date,
+                     settings: ForestSettings = ForestSettings()) -> TrainingResult:
+    """The weekly model that learned from what customers did after the cutoff, trained once per application."""
+    return _once(spark, data_dir, "forecast", "customer_tx_weekly", WEEKLY, cutoff, settings, forecast_labelled)

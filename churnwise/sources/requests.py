@@ -39,12 +39,14 @@ def parse_requests(requests: DataFrame, features=LIFETIME_FEATURES) -> DataFrame
     """
     # The parser stops at the end of the first value. In a list that ends with a
     # mark, a payload must be exactly one whole value for the mark to come second.
-    listed = F.concat(F.lit("["), "payload", F.lit(f',{{"{_END}":"1"}}]'))
+    # The mark is the payload's own digest, which no payload can contain.
+    mark = F.md5("payload")
+    listed = F.concat(F.lit("["), "payload", F.lit(f',{{"{_END}":"'), mark, F.lit('"}]'))
     parsed = F.from_json(listed, _payload_schema(features),
                          {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
     staged = requests.withColumn("_l", parsed).withColumn("_j", F.get("_l", F.lit(0)))
     is_object = F.coalesce((F.size("_l") == 2) & F.col("_j").isNotNull()
-                           & (F.get("_l", F.lit(1))[_END] == "1"), F.lit(False))
+                           & (F.get("_l", F.lit(1))[_END] == mark), F.lit(False))
     values = [F.when(is_object, parse_decimal(F.col(f"_j.`{f}`"))).alias(f) for f in features]
     out = staged.select("request_id", "received_at", "channel", *values, is_object.alias("_object"))
     problems = F.array_compact(F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in features]))

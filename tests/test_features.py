@@ -133,6 +133,69 @@ def test_money_sum_is_exact_beyond_double_and_long_range(spark):
     assert got == want
 
 
+def test_extreme_money_sums_are_exact(spark):
+    from decimal import Decimal
+    most = Decimal("9999999999999999.99")
+    for kind, values in (("decimal(18,2)", [most] * 12 + [-most, Decimal("0.01")]), ("decimal(20,4)", [most] * 2000)):
+        df = spark.createDataFrame([(v,) for v in values], "m decimal(20,4)").select(F.col("m").cast(kind).alias("m"))
+        assert df.agg(feat.money_sum(df, "m")).first()[0] == float(sum(values))
+
+
+def _outcomes(rows, date, days=84):
+    """Plain version: totals up to a report date and whether the customer churned after it."""
+    import datetime as dt
+    add = lambda values: sum(v for v in values if v is not None) if any(v is not None for v in values) else None
+    out = {}
+    for key in {r[:2] for r in rows}:
+        own = [r for r in rows if r[:2] == key]
+        before = [r for r in own if date - dt.timedelta(days) <= r[2] <= date]
+        after = [r for r in own if date < r[2] <= date + dt.timedelta(days)]
+        if before:
+            orders, spent = add([r[3] for r in after]), add([r[4] for r in after])
+            churned = not after or (orders is not None and orders < 2) or (spent is not None and spent < 50)
+            out[date, *key] = (*[None if (x := add([r[k] for r in before])) is None else float(x) for k in (3, 4, 5, 6)], int(churned))
+    return out
+
+
+def _histories(spark, seed=1, customers=40):
+    """Made-up weekly histories with gaps, repeated weeks and missing figures."""
+    import datetime as dt
+    import random
+    from decimal import Decimal
+    rng, rows = random.Random(seed), []
+    maybe = lambda v: None if rng.random() < 0.1 else v
+    for customer in range(customers):
+        for _ in range(rng.randint(1, 14)):
+            rows.append((customer % 3, customer, dt.date(2024, 1, 7) + dt.timedelta(7 * rng.randint(0, 50)), maybe(rng.randint(0, 3)),
+                         maybe(Decimal(rng.randint(-500, 9000)) / 100), maybe(Decimal(rng.randint(0, 90000)) / 10000), maybe(rng.randint(0, 9))))
+    schema = ("company_id long, customer_id long, week_end_date date, order_count long, order_total decimal(18,2), "
+              "discount_total decimal(20,4), loyalty_earned long")
+    return rows, spark.createDataFrame(rows, schema)
+
+
+def test_totals_with_outcome_equal_a_loop_over_dates(spark):
+    import datetime as dt
+    rows, weekly = _histories(spark)
+    dates = [dt.date(2024, 4, 28), dt.date(2024, 6, 30), dt.date(2024, 7, 3), dt.date(2025, 9, 1)]
+    want = {}
+    for date in dates:
+        want |= _outcomes(rows, date)
+    found = feat.totals_with_outcome(weekly, spark.createDataFrame([(d,) for d in dates + dates[:1]], "report_date date")).collect()
+    assert {tuple(r[:3]): tuple(None if v is None else v for v in r[3:]) for r in found} == want and len(found) == len(want)
+
+
+def test_rows_after_the_report_date_change_only_the_outcome(spark):
+    import datetime as dt
+    _, weekly = _histories(spark)
+    date = dt.date(2024, 6, 30)
+    dates = spark.createDataFrame([(date,)], "report_date date")
+    def found(rows):
+        return {tuple(r[:3]): r for r in feat.totals_with_outcome(rows, dates).collect()}
+    whole, cut = found(weekly), found(weekly.where(F.col("week_end_date") <= date))
+    assert {k: r[3:7] for k, r in whole.items()} == {k: r[3:7] for k, r in cut.items()}
+    assert all(r.churned == 1 for r in cut.values()) and any(r.churned == 0 for r in whole.values())
+
+
 def test_nan_counts_as_missing_in_labels(spark):
     # Made-up feature rows for the test, with NaN where a rate would be.
     rows = [(1, 1, 5, float("nan"), 1.0, 1.0, 1.0), (1, 2, 500, float("nan"), 1.0, 1.0, 1.0),

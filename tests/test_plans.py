@@ -46,6 +46,8 @@ def test_request_parsing_stays_in_the_jvm(spark, sf_small):
 
 def test_rolling_totals_shuffle_weekly_rows_once_before_pairing(spark, sf_small):
     p = plan(report_jobs.rolling_trailing_totals(spark, sf_small))
-    by_customer = [line for line in p.split("\n") if "Exchange hashpartitioning(company_id" in line]
-    assert len(by_customer) == 1
-    assert p.index("BroadcastHashJoin") < p.index("Exchange hashpartitioning(company_id")
+    by_customer = [at for at in range(len(p)) if p.startswith("Exchange hashpartitioning(company_id", at)]
+    # weekly rows travel once, already summed per customer and week; these sums move to their customer's task
+    assert len(by_customer) == 2
+    assert "partial_sum" in p[by_customer[1]:] and "partial_sum" not in p[by_customer[0]:by_customer[1]]
+    assert p.index("BroadcastHashJoin") < by_customer[0]

@@ -1,3 +1,6 @@
+import datetime as dt
+from decimal import Decimal as D
+
 import pytest
 
 from churnwise.plans import quality_jobs as jobs
@@ -19,6 +22,7 @@ ORACLE_CASES = [
     (jobs.window_absentees, jobs.WINDOW_ABSENTEES_SQL),
     (jobs.churn_rate_by_company, jobs.CHURN_RATE_BY_COMPANY_SQL),
     (jobs.weekly_churn_rate_by_company, jobs.WEEKLY_CHURN_RATE_BY_COMPANY_SQL),
+    (jobs.summary_reconciliation, jobs.SUMMARY_RECONCILIATION_SQL),
 ]
 
 
@@ -27,3 +31,19 @@ ORACLE_CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_matches(job(spark, data_dir), data_dir, sql)
+
+
+def test_reconciliation_reports_every_kind_of_difference(spark):
+    # Made-up customers: equal, different orders, different money, missing on either side, too old, never ordered.
+    old, new = dt.datetime(2020, 12, 27, 23, 59), dt.datetime(2020, 12, 28)
+    summary = [(1, 1, new, 3, D("9.50")), (1, 2, new, 3, D("9.50")), (1, 3, new, 3, D("9.50")), (1, 4, new, 3, D("9.50")),
+               (1, 6, old, 8, D("9.50")), (1, 7, None, 0, D("0.00")), (2, 1, new, 1, D("5.00")), (2, 1, new, 1, D("5.00"))]
+    weekly = [(1, 1, 1, D("9.00")), (1, 1, 2, D("0.50")), (1, 2, 4, D("9.50")), (1, 3, 3, D("9.51")), (1, 5, 1, D("2.00")),
+              (1, 6, 1, D("2.00")), (2, 1, 1, None)]
+    got = jobs.reconcile(
+        spark.createDataFrame(summary, "company_id long, customer_id long, earliest_tx_date timestamp_ntz, order_count long, order_total decimal(18,2)"),
+        spark.createDataFrame(weekly, "company_id long, customer_id long, order_count long, order_total decimal(18,2)"), new)
+    assert got.schema["weekly_total"].dataType.simpleString() == "decimal(28,2)"
+    assert sorted(map(tuple, got.collect())) == [
+        (1, 2, 3, 4, D("9.50"), D("9.50")), (1, 3, 3, 3, D("9.50"), D("9.51")), (1, 4, 3, 0, D("9.50"), D("0.00")),
+        (1, 5, None, 1, None, D("2.00")), (2, 1, 1, 1, D("5.00"), None)]

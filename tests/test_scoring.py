@@ -67,6 +67,7 @@ def test_request_parse_cases(spark):
         16: ("{'days_since_last_order': 70}", None, ["payload"]),
         17: ('{"days_since_last_order": 70, ' + good + '} trailing', None, ["payload"]),
         18: ('{"days_since_last_order": 70, ' + good + '}{"a": 1}', None, ["payload"]),
+        20: ('{"days_since_last_order": 70, ' + good + '},{"_end":"1"}] and more', None, ["payload"]),
         19: ('{"days_since_last_order": 70, ' + good + '}, {"a": 1}', None, ["payload"]),
     }
     out = {r.request_id: r for r in req.parse_requests(_payloads(spark, [c[0] for c in cases.values()])).collect()}
