@@ -6,8 +6,9 @@ prefix of it. How long that prefix must be depends on the region: where few sets
 `DEPTHS[0]` values, all of them are compared; where many do, every set is compared with the
 region's most central one, and the region is split by the following values. There every set is
 also compared with its neighbours in the order of the tree's values, which share the longest
-prefixes with it. So the number of comparisons grows with the number of sets, also inside a
-large group of near copies.
+prefixes with it. That connects nearly all sets of a large group of near copies, with a number of
+comparisons that grows with the number of sets. The few sets left outside of it are then
+compared with their whole region.
 
 Links are confirmed on full sets. First every set is held against central ones; pairs that
 are already connected after that need no further comparison.
@@ -31,6 +32,8 @@ DEPTHS = (4, 6, 8)
 SMALL_REGION = 16
 #: In larger regions, each set is compared with so many before it in each tree's order.
 NEIGHBOURS = 4
+#: Sets of a large region that are compared with as many others in one task.
+PART_SETS = 500
 _KEYS = mix(np.arange(1, TREES * DEPTHS[-1] + 1, dtype=np.uint64))
 
 
@@ -117,8 +120,8 @@ def _neighbours(batches):
         before = [x[-NEIGHBOURS:] for x in (place, ids, sizes)]
 
 
-def _candidates(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of sets: with central ones; and all pairs of small regions and neighbours in others."""
+def _candidates(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Pairs (a, b) of sets: with central ones; all pairs of small regions and neighbours in others; and the sets of these others."""
     values = 2 * DEPTHS[-1]
     leaves = sets.select("id", "n", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "paths").select(
         "id", "n", "tree", F.expr(f"substring(paths, tree * {values} + 1, {values})").alias("path"))
@@ -152,13 +155,58 @@ def _candidates(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
         rest = joined.filter(F.col("members") > SMALL_REGION).select(rest.columns)
         if depth == DEPTHS[0]:
             rest = saved(rest, "forest")
+            crowded = regions(rest, depth).select(*region, "id", "n")
             order = ["tree", "path", "id"]
             beside = rest.repartitionByRange(*order).sortWithinPartitions(*order).select(
                 F.xxhash64("tree", F.substring("path", 1, 2 * depth)).alias("place"), "id", "n").mapInArrow(
                 _neighbours, "a long, b long, n long, m long")
             pairs = pairs.union(beside.filter(close).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     ordered = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    return saved(ordered, "stars"), saved(pairs.distinct(), "pairs")
+    return saved(ordered, "stars"), saved(pairs.distinct(), "pairs"), crowded
+
+
+def _linked(percent: int):
+    """Compare each set of one table with all of another, unless both are in one group already."""
+    def linked(outside: pa.Table, inside: pa.Table) -> pa.Table:
+        found: list[tuple[int, int]] = []
+        if len(outside) and len(inside):
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in inside.column("shingles")]
+            sizes = np.array([len(x) for x in sets])
+            owner, shingles = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+            ids, groups = inside.column("id").to_numpy(), inside.column("group").to_numpy()
+            for own, group, x in zip(*(outside.column(c) for c in ("id", "group", "shingles")), strict=True):
+                x = np.frombuffer(x.as_buffer(), np.uint64)  # in order
+                there = x[np.minimum(np.searchsorted(x, shingles), len(x) - 1)] == shingles
+                shared = np.bincount(owner[there], minlength=len(sets))
+                near = (100 * shared >= percent * (sizes + len(x) - shared)) & (groups != group.as_py())
+                found += [(own.as_py(), other) for other in ids[near].tolist()]
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return linked
+
+
+def _across(crowded: DataFrame, members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between sets of one large region that aren't connected yet.
+
+    Most of a region's sets are in one group by now. One of each such pair is outside of it, so only those
+    few sets are compared with the whole region. Both sides come in parts of about PART_SETS sets.
+    """
+    region = ["tree", "region"]
+    placed = saved(crowded.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        *region, "id", F.coalesce("component", "id").alias("group")), "regions")
+    sizes = placed.groupBy(*region, "group").agg(F.count("*").alias("n")).groupBy(region).agg(
+        F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n")).filter("n > main.n")
+    parts = lambda n: F.ceil(n / PART_SETS).cast("int")
+    every = placed.join(sizes.select(*region, F.col("main.group").alias("main"), parts(F.col("n")).alias("rows"),
+                                     parts(F.col("n") - F.col("main.n")).alias("columns")), region)
+    every = saved(every.join(members.withColumnRenamed("name", "id"), "id"), "regions")
+    part, place = (lambda n: F.pmod(F.xxhash64("id"), n).cast("int")), (lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1)))
+    kept = ["id", "group", "shingles"]
+    outside = every.filter("group <> main").select(*region, *kept, part(F.col("columns")).alias("column"), place("rows").alias("row"))
+    inside = every.select(*region, *kept, part(F.col("rows")).alias("row"), place("columns").alias("column"))
+    key = [*region, "row", "column"]
+    found = outside.groupBy(*key).cogroup(inside.groupBy(*key)).applyInArrow(_linked(percent), "a long, b long")
+    return saved(found.distinct(), "similar")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -183,10 +231,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     signed = saved(texts.mapInArrow(_signatures(shingle), "id long, name long, n long, paths binary"), "signatures")
     sets = saved(signed.filter("id is not null and n > 0").groupBy("name").agg(
         F.min("id").alias("first"), F.max("n").alias("n"), F.max("paths").alias("paths")), "sets")
-    stars, pairs = _candidates(sets.select(F.col("name").alias("id"), "n", "paths"), percent)
+    stars, pairs, crowded = _candidates(sets.select(F.col("name").alias("id"), "n", "paths"), percent)
 
     every = stars.union(pairs)
-    wanted = saved(every.select("a").union(every.select("b")).distinct().withColumnRenamed("a", "name"), "wanted")
+    wanted = saved(every.select("a").union(every.select("b")).union(crowded.select("id")).distinct().withColumnRenamed("a", "name"), "wanted")
     readers = sets.join(wanted, "name").select(F.col("first").alias("id")).distinct()
     members = texts.join(readers, "id", "left_semi").mapInArrow(_sets_of(shingle), "name long, shingles binary")
     members = saved(members.join(wanted, "name", "left_semi").dropDuplicates(["name"]), "shingles")
@@ -196,7 +244,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     left, right = (groups.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
     apart = pairs.join(left, "a", "left").join(right, "b", "left").filter(
         F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-    groups = saved(components(links.union(_confirmed(apart, members, percent))), "groups")
+    links = saved(links.union(_confirmed(apart, members, percent)), "links")
+    groups = saved(components(links), "groups")
+    more = _across(crowded, members, groups, percent)
+    if not more.isEmpty():
+        groups = saved(components(links.union(more)), "groups")
 
     named = sets.select("name", "first").join(groups, F.col("name") == F.col("node"), "left").select(
         "name", "first", F.coalesce("component", "name").alias("component"))

@@ -89,6 +89,33 @@ def test_near_duplicate_groups_are_complete(docs, rows):
     assert sorted((str(r.id), r.n_shingles, str(r.component_id)) for r in got) == want
 
 
+def test_many_variants_of_one_text_are_grouped_completely(spark):
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    base, sets, made = [word() for _ in range(120)], [], []
+    for k in range(700):  # near the border: some are linked only to a few others
+        words = list(base)
+        for at in rng.sample(range(120), rng.randint(1, 6)):
+            words[at] = word()
+        made.append((k, " ".join(words)))
+        sets.append({tuple(words[j:j + 3]) for j in range(118)})
+    group = list(range(700))
+    def top(k):
+        while group[k] != k:
+            k = group[k]
+        return k
+    for a in range(700):
+        for b in range(a):
+            shared = len(sets[a] & sets[b])
+            if 100 * shared >= 85 * (len(sets[a]) + len(sets[b]) - shared):
+                x, y = sorted((top(a), top(b)))
+                group[y] = x
+    want = [top(k) for k in range(700)]
+    assert 2 < len(set(want)) < 600
+    got = neardup.near_duplicates(spark.createDataFrame(made, "doc_id long, text string").repartition(4), shingle=3, percent=85)
+    assert [r.component_id for r in got.orderBy("id").collect()] == want
+
+
 def test_neighbours_are_paired_across_batches_but_not_across_regions():
     place = [1] * 7 + [2] * 3 + [3]
     batches = [pa.record_batch([pa.array(x, pa.int64()) for x in (place[a:b], range(a, b), range(10 + a, 10 + b))], names=["place", "id", "n"])
