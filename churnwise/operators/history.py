@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.dates import TRAILING_WEEKS
 from churnwise.operators.features import KEYS, windowed_totals
 from churnwise.operators.labels import weekly_condition
+from churnwise.operators.validation import WEEKLY_KEYS, weekly_valid
 from churnwise.profiles import WeeklyRule
 
 
@@ -52,3 +53,35 @@ def survival(periods: DataFrame, last: dt.date) -> DataFrame:
     risk = weeks.withColumn("at_risk", F.sum(F.col("churned") + F.col("censored")).over(later))
     return risk.select("company_id", "week", "at_risk", "churned", "censored",
                        F.product(1 - F.col("churned") / F.col("at_risk")).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("survival"))
+
+
+def restated_reports(weekly: DataFrame, first: dt.date, last: dt.date, wait_days: int = 2, weeks: int = TRAILING_WEEKS,
+                     rule: WeeklyRule = WeeklyRule()) -> DataFrame:
+    """Per Sunday from first to last, what its report said `wait_days` later ("then") and what it says today ("now").
+
+    Of each customer's week, a report uses the valid version that was loaded last by its time. A version counts from its
+    loading until the next one's, so both readings come from one pass over the versions. Dates without rows give zeros.
+    """
+    dates = weekly.sparkSession.range((last - first).days // 7 + 1).select(F.date_add(F.lit(first), (F.col("id") * 7).cast("int")).alias("report_date"))
+    versions = weekly_valid(weekly).select(*WEEKLY_KEYS, "loaded_at", "order_count", "order_total").distinct()
+    replaced = F.lead("loaded_at").over(Window.partitionBy(*WEEKLY_KEYS).orderBy("loaded_at"))
+    each = versions.repartition(*KEYS).withColumn("replaced_at", replaced).select("*", F.explode(F.sequence(
+        "week_end_date", F.date_add("week_end_date", 7 * weeks), F.expr("interval 7 days"))).alias("report_date"))
+    read_at = F.date_add("report_date", wait_days).cast("timestamp_ntz")
+    now = F.col("replaced_at").isNull()
+    then = (F.col("loaded_at") < read_at) & (now | (F.col("replaced_at") >= read_at))
+
+    def reading(name: str, used: Column) -> list:
+        return [F.count_if(used).alias(f"rows_{name}"), F.sum(F.when(used, F.col("order_count"))).alias(f"orders_{name}"),
+                F.sum(F.when(used, F.col("order_total"))).alias(f"spent_{name}")]
+
+    totals = each.where(F.col("report_date").between(first, last) & (then | now)).groupBy("report_date", *KEYS).agg(*reading("then", then), *reading("now", now))
+    there = {name: F.col(f"rows_{name}") > 0 for name in ("then", "now")}
+    churned = {name: there[name] & ((F.col(f"orders_{name}") < rule.order_limit) | (F.col(f"spent_{name}") < rule.spend_limit)) for name in there}
+    money = "decimal(38,2)"
+    counts = totals.groupBy("report_date").agg(
+        *[F.count_if(there[n]).alias(f"customers_{n}") for n in there], *[F.count_if(churned[n]).alias(f"churned_{n}") for n in there],
+        F.count_if(there["then"] & (churned["then"] != churned["now"])).alias("relabelled"),
+        *[F.sum(f"spent_{n}").cast(money).alias(f"order_total_{n}") for n in there])
+    found = dates.join(counts, "report_date", "left")
+    return found.select("report_date", *[F.coalesce(c, F.lit(0).cast(counts.schema[c].dataType)).alias(c) for c in counts.columns[1:]])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.dates import as_timestamp
 from churnwise.operators import features as feat
+from churnwise.operators import history
 from churnwise.operators import profiling as prof
 from churnwise.operators import quality as qual
 from churnwise.operators import validation as val
@@ -372,3 +373,33 @@ WHERE (s.earliest_tx_date IS NULL OR s.earliest_tx_date >= TIMESTAMP '2020-12-28
   AND (s.order_count IS NULL OR weekly_orders IS DISTINCT FROM s.order_count AND NOT (sums.company_id IS NULL AND s.order_count = 0)
        OR s.order_total IS NULL OR weekly_total IS DISTINCT FROM s.order_total AND NOT (sums.company_id IS NULL AND s.order_total = 0))
 """
+
+
+def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far late and corrected rows have changed what each weekly report said on the Tuesday after it."""
+    return history.restated_reports(tables.weekly(spark, data_dir), dt.date(2021, 3, 28), dt.date(2024, 12, 29))
+
+
+REPORT_RESTATEMENT_SQL = f"""
+WITH v AS (SELECT DISTINCT company_id, customer_id, week_end_date, order_count, order_total, loaded_at
+           FROM customer_tx_weekly WHERE {_WEEKLY_REASON_SQL} IS NULL),
+d AS (SELECT CAST(range AS DATE) AS report_date FROM range(TIMESTAMP '2021-03-28', TIMESTAMP '2024-12-30', INTERVAL 7 DAY)),
+w AS (SELECT *, loaded_at < report_date + INTERVAL 2 DAY AS early
+      FROM d JOIN v ON week_end_date BETWEEN report_date - 84 AND report_date),
+n AS (SELECT *, row_number() OVER (PARTITION BY report_date, company_id, customer_id, week_end_date, early
+                                   ORDER BY loaded_at DESC) = 1 AS last_of_both,
+             row_number() OVER (PARTITION BY report_date, company_id, customer_id, week_end_date
+                                ORDER BY loaded_at DESC) = 1 AS newest FROM w),
+c AS (SELECT report_date, company_id, customer_id,
+             sum(order_count) FILTER (WHERE early AND last_of_both) AS orders_then,
+             sum(order_total) FILTER (WHERE early AND last_of_both) AS spent_then,
+             sum(order_count) FILTER (WHERE newest) AS orders_now, sum(order_total) FILTER (WHERE newest) AS spent_now
+      FROM n GROUP BY ALL),
+l AS (SELECT *, orders_then < 2 OR spent_then < 50 AS lost_then, orders_now < 2 OR spent_now < 50 AS lost_now FROM c)
+SELECT d.report_date, count(orders_then) AS customers_then, count(orders_now) AS customers_now,
+       count(*) FILTER (WHERE lost_then) AS churned_then, count(*) FILTER (WHERE lost_now) AS churned_now,
+       count(*) FILTER (WHERE lost_then <> lost_now) AS relabelled,
+       CAST(coalesce(sum(spent_then), 0) AS DECIMAL(38, 2)) AS order_total_then,
+       CAST(coalesce(sum(spent_now), 0) AS DECIMAL(38, 2)) AS order_total_now
+FROM d LEFT JOIN l ON d.report_date = l.report_date GROUP BY d.report_date
+"""

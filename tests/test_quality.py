@@ -17,6 +17,7 @@ ORACLE_CASES = [
     (jobs.weekly_quality_report, jobs.WEEKLY_QUALITY_REPORT_SQL),
     (jobs.summary_quality_report, jobs.SUMMARY_QUALITY_REPORT_SQL),
     (jobs.duplicate_requests, jobs.DUPLICATE_REQUESTS_SQL),
+    (jobs.report_restatement, jobs.REPORT_RESTATEMENT_SQL),
     (jobs.customer_profile, jobs.CUSTOMER_PROFILE_SQL),
     (jobs.label_disagreement, jobs.LABEL_DISAGREEMENT_SQL),
     (jobs.window_absentees, jobs.WINDOW_ABSENTEES_SQL),
