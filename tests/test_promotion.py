@@ -3,7 +3,7 @@
 import pytest
 
 from churnwise.errors import SingleClassError
-from churnwise.operators.models import ForestModel, ForestSettings
+from churnwise.operators.models import ForestModel, ForestSettings, forest_tasks
 from churnwise.operators.scaling import fit_scaler
 from churnwise.plans.promotion import bundle_in_use, promote
 from churnwise.profiles import WEEKLY_FEATURES
@@ -33,3 +33,14 @@ def test_only_a_better_challenger_changes_the_model_in_use(spark, tmp_path):
     assert ForestModel.load(spark, bundle_in_use(spark, log)).features == tuple(WEEKLY_FEATURES)
     with pytest.raises(SingleClassError):
         promote(spark, _rows(spark).where("churned = 1"), right, wrong, log)
+
+
+def test_a_forest_is_unpacked_by_no_more_tasks_than_its_rows_need(spark):
+    train = _rows(spark).dropna().repartition(64)
+    model = ForestModel.fit(train, "weekly", WEEKLY_FEATURES, fit_scaler(train, WEEKLY_FEATURES), ForestSettings(num_trees=3, max_depth=2))
+    columns = [*WEEKLY_FEATURES, "churn_probability"]
+    once = model.predict_once(train, columns)
+    assert once.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert sorted(once.collect()) == sorted(model.predict(train).select(*columns).collect())
+    assert "UDF" not in once._jdf.queryExecution().toString()  # readers don't score again
+    assert forest_tasks(spark, 1) == spark.sparkContext.defaultParallelism < forest_tasks(spark, 1 << 24)
