@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from churnwise.operators import active_customers as act
 from churnwise.operators import calibration as cal
 from churnwise.operators import history
+from churnwise.operators.features import windowed_totals
 from churnwise.plans import forecast_jobs
 from churnwise.sources import tables
 from tests.test_features import _histories
@@ -123,3 +125,16 @@ def test_calibration_pools_scores_that_are_out_of_order(spark):
     model = cal.fit_calibration(spark.createDataFrame(points, "churn_probability double, churned int"))
     asked = spark.createDataFrame([(0.0,), (0.2,), (0.4,), (0.7,), (1.0,)], "churn_probability double")
     assert [r.calibrated_probability for r in cal.calibrated(asked, model).orderBy("churn_probability").collect()] == pytest.approx([0, 0.25, 0.5, 0.75, 1])
+
+
+def test_running_totals_forget_a_week_and_keep_one_row_per_week_while_sorting(spark):
+    weekly = spark.createDataFrame([
+        (1, 1, dt.date(2024, 1, 7), 3, Decimal("10.25"), Decimal("0.5000"), None),
+        (1, 1, dt.date(2024, 1, 14), 2, None, Decimal("0.2500"), 7),
+    ], "company_id long, customer_id long, week_end_date date, order_count long, order_total decimal(18,2), discount_total decimal(20,4), loyalty_earned long")
+    dates = spark.createDataFrame([(dt.date(2024, 1, 7) + dt.timedelta(days=d),) for d in (-1, 0, 84, 85, 91, 92)], "report_date date")
+    totals = windowed_totals(weekly, dates)
+    assert [tuple(r)[3:] for r in totals.orderBy("report_date").collect()] == [
+        (3, 10.25, 0.5, None), (5, 10.25, 0.75, 7), (2, None, 0.25, 7), (2, None, 0.25, 7)]
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")  # nothing is summed after weeks were copied to their report dates
