@@ -35,12 +35,15 @@ def test_only_a_better_challenger_changes_the_model_in_use(spark, tmp_path):
         promote(spark, _rows(spark).where("churned = 1"), right, wrong, log)
 
 
-def test_a_forest_is_unpacked_by_no_more_tasks_than_its_rows_need(spark):
-    train = _rows(spark).dropna().repartition(64)
-    model = ForestModel.fit(train, "weekly", WEEKLY_FEATURES, fit_scaler(train, WEEKLY_FEATURES), ForestSettings(num_trees=3, max_depth=2))
+def test_a_forest_is_unpacked_by_few_tasks_and_does_not_depend_on_where_its_rows_are(spark):
+    rows = _rows(spark).dropna()
+    scaler = fit_scaler(rows, WEEKLY_FEATURES)
+    fit = lambda train: ForestModel.fit(train, "weekly", WEEKLY_FEATURES, scaler, ForestSettings(num_trees=3, max_depth=2))
+    train = rows.repartition(64)
+    model = fit(train)
+    assert model.forest.toDebugString.split("\n")[1:] == fit(rows.repartition(3)).forest.toDebugString.split("\n")[1:]
     columns = [*WEEKLY_FEATURES, "churn_probability"]
     once = model.predict_once(train, columns)
-    assert once.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert once.rdd.getNumPartitions() == forest_tasks(60) < forest_tasks(1 << 24)
     assert sorted(once.collect()) == sorted(model.predict(train).select(*columns).collect())
     assert "UDF" not in once._jdf.queryExecution().toString()  # readers don't score again
-    assert forest_tasks(spark, 1) == spark.sparkContext.defaultParallelism < forest_tasks(spark, 1 << 24)
