@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import active_customers as act
 from churnwise.operators import calibration as cal
-from churnwise.operators import history
+from churnwise.operators import features, history
 from churnwise.operators.features import windowed_totals
 from churnwise.plans import forecast_jobs
 from churnwise.sources import tables
@@ -138,3 +138,9 @@ def test_running_totals_forget_a_week_and_keep_one_row_per_week_while_sorting(sp
         (3, 10.25, 0.5, None), (5, 10.25, 0.75, 7), (2, None, 0.25, 7), (2, None, 0.25, 7)]
     plan = totals._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("Aggregate")  # nothing is summed after weeks were copied to their report dates
+
+
+def test_tasks_grow_in_number_and_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(features, "ROWS_PER_TASK", 5)
+    _, weekly = _histories(spark, seed=5, customers=40)
+    assert windowed_totals(weekly, features.week_ends(weekly)).rdd.getNumPartitions() >= weekly.count() / 5 > 20
