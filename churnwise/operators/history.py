@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.dates import TRAILING_WEEKS
-from churnwise.operators.features import KEYS, windowed_totals
+from churnwise.operators.features import KEYS, by_customer, windowed_totals
 from churnwise.operators.labels import weekly_condition
 from churnwise.operators.validation import WEEKLY_KEYS, weekly_valid
 from churnwise.profiles import WeeklyRule
 
+#: Report dates that are marked in one 64-bit integer.
+_BITS = 60
+
 
 def churn_periods(weekly: DataFrame, first: dt.date, last: dt.date, weeks: int = TRAILING_WEEKS, rule: WeeklyRule = WeeklyRule()) -> DataFrame:
     """Per customer, the first Sunday at which it is observed and its churned periods since then.
@@ -22,9 +25,16 @@ def churn_periods(weekly: DataFrame, first: dt.date, last: dt.date, weeks: int =
     little money. `periods` lists each longest run of churned report dates: churned_from, returned_on (NULL while it
     lasts) and weeks. Only dates at which a customer was active are kept, at most one per report date.
     """
-    session, week = weekly.sparkSession, dt.timedelta(days=7)
-    dates = session.range((last - first).days // 7 + 1).select(F.date_add(F.lit(first), (F.col("id") * 7).cast("int")).alias("report_date"))
-    active = windowed_totals(weekly, dates, weeks).where(~weekly_condition(rule)).groupBy(*KEYS).agg(F.collect_list("report_date").alias("active"))
+    session, week, count = weekly.sparkSession, dt.timedelta(days=7), (last - first).days // 7 + 1
+    dates = session.range(count).select(F.date_add(F.lit(first), (F.col("id") * 7).cast("int")).alias("report_date"))
+    # one bit per report date: integers are aggregated in place, while lists of dates would be sorted and spilled
+    number = (F.datediff("report_date", F.lit(first)) / 7).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number % _BITS)
+    words = [F.bit_or(F.when(F.floor(number / _BITS) == k, bit).otherwise(F.lit(0).cast("long"))) for k in range(-(-count // _BITS))]
+    marked = windowed_totals(weekly, dates, weeks).where(~weekly_condition(rule)).groupBy(*KEYS).agg(F.array(*words).alias("words"))
+    is_active = lambda k: F.getbit(F.get("words", F.floor(k / _BITS).cast("int")), k % _BITS) == 1
+    active = marked.select(*KEYS, F.transform(F.filter(F.sequence(F.lit(0), F.lit(count - 1)), is_active),
+                                              lambda k: F.date_add(F.lit(first), k * 7)).alias("active"))
     begins = weekly.groupBy(*KEYS).agg(F.min("week_end_date").alias("begins")).select(
         *KEYS, F.next_day(F.greatest(F.date_add("begins", 7 * weeks), F.lit(first)) - F.expr("interval 1 day"), "Sunday").alias("observed_from"))
     known = begins.where(F.col("observed_from") <= F.lit(last)).join(active, KEYS, "left")

@@ -144,3 +144,9 @@ def test_tasks_grow_in_number_and_not_in_size(spark, monkeypatch):
     monkeypatch.setattr(features, "ROWS_PER_TASK", 5)
     _, weekly = _histories(spark, seed=5, customers=40)
     assert windowed_totals(weekly, features.week_ends(weekly)).rdd.getNumPartitions() >= weekly.count() / 5 > 20
+
+
+def test_active_dates_are_marked_and_not_listed(spark):
+    _, weekly = _histories(spark, seed=5, customers=5)
+    plan = history.churn_periods(weekly, FIRST, LAST)._jdf.queryExecution().executedPlan().toString()
+    assert "bit_or" in plan and "ObjectHashAggregate" not in plan
