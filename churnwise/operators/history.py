@@ -55,9 +55,11 @@ def survival(periods: DataFrame, last: dt.date) -> DataFrame:
     left = F.get("periods", F.lit(0))["churned_from"]
     ended = (F.datediff(F.coalesce(left, F.lit(last)), "observed_from") / 7).cast("long")
     events = periods.groupBy("company_id", ended.alias("week")).agg(F.count(left).alias("churned"), F.count_if(left.isNull()).alias("censored"))
-    every = events.groupBy("company_id").agg(F.max("week").alias("longest")).select(
-        "company_id", F.explode(F.sequence(F.lit(0).cast("long"), "longest")).alias("week"))
-    weeks = every.join(events, ["company_id", "week"], "left").fillna(0, ["churned", "censored"])
+    # the events of a company are one map, at most one entry per report date: joined to themselves, they would be worked out twice
+    found = events.groupBy("company_id").agg(F.max("week").alias("longest"), F.map_from_entries(
+        F.collect_list(F.struct("week", F.struct("churned", "censored")))).alias("events"))
+    weeks = found.select("company_id", "events", F.explode(F.sequence(F.lit(0).cast("long"), "longest")).alias("week")).select(
+        "company_id", "week", *[F.coalesce(F.try_element_at("events", F.col("week"))[c], F.lit(0).cast("long")).alias(c) for c in ("churned", "censored")])
     order = Window.partitionBy("company_id").orderBy("week")
     later = order.rowsBetween(0, Window.unboundedFollowing)
     risk = weeks.withColumn("at_risk", F.sum(F.col("churned") + F.col("censored")).over(later))

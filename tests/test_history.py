@@ -150,3 +150,11 @@ def test_active_dates_are_marked_and_not_listed(spark):
     _, weekly = _histories(spark, seed=5, customers=5)
     plan = history.churn_periods(weekly, FIRST, LAST)._jdf.queryExecution().executedPlan().toString()
     assert "bit_or" in plan and "ObjectHashAggregate" not in plan
+
+
+def test_survival_reads_its_periods_once(spark):
+    made = spark.createDataFrame([(1, 1, FIRST, [(FIRST + WEEK, None, 3)]), (1, 2, FIRST, [])],
+                                 "company_id long, customer_id long, observed_from date, periods array<struct<churned_from date, returned_on date, weeks long>>")
+    found = history.survival(made, FIRST + 2 * WEEK)
+    assert [tuple(r)[1:] for r in found.orderBy("week").collect()] == [(0, 2, 0, 0, 1.0), (1, 2, 1, 0, 0.5), (2, 1, 0, 1, 0.5)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
