@@ -77,7 +77,7 @@ def restated_reports(weekly: DataFrame, first: dt.date, last: dt.date, wait_days
     dates = weekly.sparkSession.range((last - first).days // 7 + 1).select(F.date_add(F.lit(first), (F.col("id") * 7).cast("int")).alias("report_date"))
     versions = weekly_valid(weekly).select(*WEEKLY_KEYS, "loaded_at", "order_count", "order_total").distinct()
     replaced = F.lead("loaded_at").over(Window.partitionBy(*WEEKLY_KEYS).orderBy("loaded_at"))
-    each = versions.repartition(*KEYS).withColumn("replaced_at", replaced).select("*", F.explode(F.sequence(
+    each = by_customer(versions, weekly.count()).withColumn("replaced_at", replaced).select("*", F.explode(F.sequence(
         "week_end_date", F.date_add("week_end_date", 7 * weeks), F.expr("interval 7 days"))).alias("report_date"))
     read_at = F.date_add("report_date", wait_days).cast("timestamp_ntz")
     now = F.col("replaced_at").isNull()

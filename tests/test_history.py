@@ -158,3 +158,10 @@ def test_survival_reads_its_periods_once(spark):
     found = history.survival(made, FIRST + 2 * WEEK)
     assert [tuple(r)[1:] for r in found.orderBy("week").collect()] == [(0, 2, 0, 0, 1.0), (1, 2, 1, 0, 0.5), (2, 1, 0, 1, 0.5)]
     assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+
+
+def test_restated_reports_share_customers_among_tasks_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(features, "ROWS_PER_TASK", 5)
+    _, weekly = _histories(spark, seed=5, customers=40)
+    plan = history.restated_reports(weekly.withColumn("loaded_at", F.col("week_end_date").cast("timestamp_ntz")), FIRST, LAST)._jdf.queryExecution().executedPlan().toString()
+    assert f", {-(-weekly.count() // 5)}), REPARTITION_BY_NUM" in plan
