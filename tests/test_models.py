@@ -4,6 +4,7 @@ import pytest
 
 from churnwise.operators import evaluation as ev
 from churnwise.operators import ranking
+from churnwise.operators.models import ForestModel, ForestSettings
 from churnwise.operators.scaling import apply_scaler, fit_scaler
 from churnwise.plans import model_jobs as jobs
 from tests.oracle import assert_matches
@@ -96,3 +97,13 @@ def test_exact_auc_agrees_with_spark_ml(spark, sf_mid):
     scored = jobs._recency_scored(spark, sf_mid)
     auc, pos, neg = ev.exact_auc(scored, "churned", "score")
     assert auc == pytest.approx(ev.evaluator_auc(scored, "churned", "score"), abs=1e-12)
+
+
+def test_a_filter_on_predictions_does_not_run_the_forest_again(spark):
+    rows = spark.createDataFrame([(float(k % 7), float(k % 5), k % 2) for k in range(100)] + [(None, 1.0, 0)], "a double, b double, churned int")
+    train = rows.dropna()
+    model = ForestModel.fit(train, "small", ["a", "b"], fit_scaler(train, ["a", "b"]), ForestSettings(num_trees=2, max_depth=2))
+    scored = model.predict(rows)
+    calls = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("UDF(")
+    assert calls(scored.where("churn_prediction = 1")) == calls(scored) > 0
+    assert scored.count() == 101 and [tuple(r)[3:] for r in scored.where("a is null").collect()] == [(None, None)]
