@@ -25,6 +25,9 @@ from churnwise.session import checkpoint_root
 from churnwise.sources.store import overwrite_table, table_exists
 from churnwise.sources.tables import WEEKLY_SCHEMA
 
+#: Rows of one week that are merged and written together.
+ROWS_PER_PART = 1 << 18
+
 
 def ingest_summary(spark: SparkSession, summary: DataFrame, clean_path: str, rejects_path: str) -> None:
     """Write the clean summary (one row per customer) and the quarantine.
@@ -57,16 +60,28 @@ def merge_weekly_load(spark: SparkSession, load: DataFrame, table_path: str, rej
     merged_path = _merged_path(table_path)
     _finish_stopped_merge(spark, table_path, merged_path)
     if not table_exists(spark, table_path):
-        _write_by_week(val.latest_versions(valid), table_path)
+        _write_by_week(_newest_by_week(valid), table_path)
         return
     # One row per calendar date at most, so the list of weeks is small enough to broadcast,
     # and Spark prunes the other week partitions with it. Valid week ends are Sundays.
     weeks = valid.where(F.dayofweek("week_end_date") == 1).select("week_end_date").distinct()
     touched = read_current_weekly(spark, table_path).join(F.broadcast(weeks), "week_end_date", "left_semi")
-    overwrite_table(val.latest_versions(valid.unionByName(touched)), merged_path)
+    overwrite_table(_newest_by_week(valid.unionByName(touched)), merged_path)
     _publish(spark, merged_path, table_path)
 
 
+def _newest_by_week(rows: DataFrame) -> DataFrame:
+    """The latest version of each customer-week, a week's rows in as few partitions as they need.
+
+    Rows are shuffled once, by week and part of its customers, for the merge and for the files by week alike.
+    """
+    count, busiest = rows.groupBy("week_end_date").count().agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.max("count"), F.lit(0))).first()
+    part = F.pmod(F.xxhash64("company_id", "customer_id"), F.lit(busiest // ROWS_PER_PART + 1))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-count // ROWS_PER_PART))
+    dealt = rows.withColumn("_part", part).repartition(tasks, "week_end_date", "_part")
+    return val.latest_versions(dealt, keys=[*val.WEEKLY_KEYS, "_part"]).drop("_part")
+
+
 def _merged_path(table_path: str) -> str:
     return table_path.rstrip("/") + "_merged"
 
@@ -90,13 +105,8 @@ def _finish_stopped_merge(spark: SparkSession, table_path: str, merged_path: str
 
 
 def _write_by_week(rows: DataFrame, table_path: str) -> None:
-    """Overwrite the touched week partitions with `rows`.
-
-    Rows are rebalanced by week: adaptive execution gives a busy week to
-    several tasks and several quiet weeks to one, by their bytes.
-    """
-    (rows.hint("rebalance", "week_end_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite the touched week partitions with `rows`, which should come with a week's rows in few partitions."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("week_end_date").parquet(table_path))
 
 

@@ -194,3 +194,13 @@ def test_merge_stopped_while_it_replaces_weeks_loses_nothing(spark, tmp_path, mo
     assert len(_rows(ingest.read_current_weekly(spark, table))) < 4
     ingest.merge_weekly_load(spark, _df(spark, ROWS[5:]), table, rejects, "second")
     assert _rows(ingest.read_current_weekly(spark, table)) == _rows(val.latest_versions(val.weekly_valid(_df(spark, ROWS))))
+
+
+def test_a_merge_shuffles_its_rows_once_and_keeps_weeks_together(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_PART", 10)
+    rows = [(1, k % 25, dt.date(2024, 1, 7 + 7 * (k % 2)), k, D(k), None, None, dt.datetime(2024, 2, 1) + dt.timedelta(hours=k)) for k in range(100)]
+    merged = ingest._newest_by_week(spark.createDataFrame(rows, WEEKLY_SCHEMA))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(r.order_count for r in merged.collect()) == list(range(50, 100))
+    homes = merged.withColumn("home", F.spark_partition_id()).groupBy("week_end_date").agg(F.count_distinct("home").alias("n")).collect()
+    assert all(r.n <= 6 for r in homes)
