@@ -4,7 +4,7 @@ import pytest
 
 from churnwise.operators import evaluation as ev
 from churnwise.operators import ranking
-from churnwise.operators.models import ForestModel, ForestSettings
+from churnwise.operators.models import RULE_FOREST, ForestModel, ForestSettings, forest_tasks
 from churnwise.operators.scaling import apply_scaler, fit_scaler
 from churnwise.plans import model_jobs as jobs
 from tests.oracle import assert_matches
@@ -107,3 +107,13 @@ def test_a_filter_on_predictions_does_not_run_the_forest_again(spark):
     calls = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("UDF(")
     assert calls(scored.where("churn_prediction = 1")) == calls(scored) > 0
     assert scored.count() == 101 and [tuple(r)[3:] for r in scored.where("a is null").collect()] == [(None, None)]
+
+
+def test_rule_forests_keep_no_table_of_nodes_and_are_the_same_trees(spark):
+    train = spark.createDataFrame([(float(k % 37), float(k % 11), int(k % 37 > 20)) for k in range(400)], "a double, b double, churned int")
+    scaler = fit_scaler(train, ["a", "b"])
+    fit = lambda keep: ForestModel.fit(train, "small", ["a", "b"], scaler, ForestSettings(num_trees=5, keep_nodes=keep)).forest
+    kept, sent = fit(True), fit(False)
+    assert kept.getCacheNodeIds() and not sent.getCacheNodeIds() and not RULE_FOREST.keep_nodes
+    assert kept.toDebugString.split("\n")[1:] == sent.toDebugString.split("\n")[1:]
+    assert all(forest_tasks(n) % 12 == 0 for n in (0, 1, 1_700_000, 10_000_000))
