@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators import importance as imp
+from churnwise.operators import models
 from churnwise.operators.models import LinearModel
 from churnwise.operators.scaling import ScalerStats
 from churnwise.plans import model_jobs, quality_jobs, report_jobs, scoring_jobs
@@ -132,6 +133,22 @@ def test_permutation_importance_matches_brute_force(spark):
     assert out["days_since_last_order"].importance_std == pytest.approx(pd.Series(losses).std(ddof=0))
 
 
+def test_permuted_rows_are_dealt_by_how_many_are_scored(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(imp, "forest_tasks", lambda rows: asked.append(rows) or 13)
+    df = spark.createDataFrame([(float(k), 1.0, 2.0, 3.0, 4.0) for k in range(20)], ", ".join(f"{f} double" for f in LIFETIME_FEATURES))
+    out = imp.permutation_importance(RECENCY_RULE, df, list(LIFETIME_FEATURES), 10, 42)
+    assert asked == [20 * 10 * 5] and ", 13)" in out._jdf.queryExecution().toString()
+
+
+def test_scored_rows_of_one_block_are_dealt_to_many_tasks(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(tables, "summary", lambda spark, data_dir, read=tables.summary: read(spark, data_dir).coalesce(1))
+    found = model_jobs.predict_class(spark, sf_small)
+    sizes = [len(part) for part in found.rdd.glom().collect()]
+    assert sum(sizes) == tables.summary(spark, sf_small).count() and len(sizes) >= 12 and max(sizes) <= 12
+
+
 def test_single_row_permutation_is_zero(spark):
     df = spark.createDataFrame([(300.0, 1.0, 2.0, 3.0, 4.0)], ", ".join(f"{f} double" for f in LIFETIME_FEATURES))
     out = imp.permutation_importance(RECENCY_RULE, df, list(LIFETIME_FEATURES)).collect()
