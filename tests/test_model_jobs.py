@@ -149,6 +149,11 @@ def test_scored_rows_of_one_block_are_dealt_to_many_tasks(spark, sf_small, monke
     assert sum(sizes) == tables.summary(spark, sf_small).count() and len(sizes) >= 12 and max(sizes) <= 12
 
 
+def test_feature_drift_deals_rows_by_date_before_the_percentiles(spark, sf_small):
+    plan = report_jobs.weekly_feature_drift(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan
+
+
 def test_single_row_permutation_is_zero(spark):
     df = spark.createDataFrame([(300.0, 1.0, 2.0, 3.0, 4.0)], ", ".join(f"{f} double" for f in LIFETIME_FEATURES))
     out = imp.permutation_importance(RECENCY_RULE, df, list(LIFETIME_FEATURES)).collect()
